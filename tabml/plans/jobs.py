@@ -101,7 +101,8 @@ def build_feature_tables(raw: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     levels = label_levels(kept, spec.label)
     tagged = (kept.withColumn("_label", label_column(spec.label, levels, spec.positive_label))
               .withColumn("split", split_column(spec.id_col, test_ratio, seed)))
-    enc = fit_encoder(tagged.where(F.col("split") == "train"), spec)
+    # Fit on the input columns only: the label and split tags are not features.
+    enc = fit_encoder(tagged.where(F.col("split") == "train").select(*kept.columns), spec)
     rows = tagged.select(spec.id_col, "split", F.col("_label").alias(spec.label),
                          enc.feature_column().alias("features"))
     return FeatureTables(rows, enc, levels)

@@ -66,3 +66,21 @@ def load_models(spark: SparkSession, path: str, name: str | None = None,
     if version is not None:
         df = df.where(F.col("version") == version)
     return df
+
+
+def promote_version(spark: SparkSession, path: str, name: str, version: str,
+                    stage: str = "Production") -> str:
+    """Promote a registered version: append a new version with its weights tagged ``stage``.
+
+    The registry is append-only, so a promotion is a new row; scorers that
+    resolve the newest version of the stage pick it up on their next refresh.
+    """
+    src = (read_registry(spark, path)
+           .where((F.col("name") == name) & (F.col("version") == version)).first())
+    if src is None:
+        raise KeyError(f"{name} version {version} is not registered")
+    tags = dict(src["tags"] or {})
+    tags["stage"] = stage
+    tags["promoted_from"] = version
+    return register_model(spark, path, name, list(src["coefficients"]), src["intercept"],
+                          src["run_id"], src["source"], tags)
