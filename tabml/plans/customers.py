@@ -76,13 +76,21 @@ def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_cardinality_guard(spark: SparkSession, data_dir: str, limit: int = 1000,
                                rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct values of every CSV column in one pass; flags id-like columns."""
+    """Approximate distinct values of every CSV column in one pass; flags id-like columns.
+
+    Columns are stacked into ``(column_name, value)`` rows so each column gets
+    one HyperLogLog sketch per group; a single aggregate holding 21 sketches
+    side by side is several times slower. Partial aggregation keeps the
+    shuffle at one sketch per column and task.
+    """
     df = snapshots(spark, data_dir)
     cols = [c for c in CSV_COLUMNS if c in df.columns]
-    wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
-    long = wide.unpivot([], cols, "column_name", "approx_distinct")
-    return long.select("column_name", F.col("approx_distinct").cast("long").alias("approx_distinct"),
-                       (F.col("approx_distinct") > limit).alias("id_like"))
+    long = (df.select(*[F.col(c).cast("string").alias(c) for c in cols])
+            .unpivot([], cols, "column_name", "value"))
+    g = long.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct"))
+    return g.select("column_name", "approx_distinct",
+                    (F.col("approx_distinct") > limit).alias("id_like"))
 
 
 def project_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,8 +317,11 @@ def _cells(kept: DataFrame) -> DataFrame:
 def _fit_cell_model(rows: DataFrame):
     """Logistic regression on the one-hot cell alone, run to convergence.
 
-    Returns a DataFrame ``(cell, probability)`` with the fitted probability of
-    every cell level seen in ``rows``.
+    Returns ``(cell, probability)`` pairs for every cell level seen in
+    ``rows``. Probabilities are rounded to 1e-6, well inside the fit's
+    accuracy, so cells with equal churn rates (two cells without churners,
+    whose maximum-likelihood probability is 0) score as ties rather than in
+    an order made up by the optimiser's last iteration.
     """
     cells = rows.select("cell", "label")
     idx = category_index(cells, ["cell"])
@@ -323,7 +334,7 @@ def _fit_cell_model(rows: DataFrame):
     rows_out = []
     for i, v in enumerate(levels):
         m = intercept + (coefs[i] if i < len(levels) - 1 else 0.0)
-        rows_out.append((v, 1.0 / (1.0 + math.exp(-m))))
+        rows_out.append((v, round(1.0 / (1.0 + math.exp(-m)), 6)))
     return rows_out
 
 
