@@ -31,7 +31,7 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task (landing files are modest in size),
     which is what makes line numbers exact.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file_name"), "value")
     # A final newline ends the last line; it does not start another one.
     body = F.regexp_replace(F.col("value"), r"\n$", "")
