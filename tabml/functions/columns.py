@@ -11,9 +11,6 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Optional sign and digits.
 INT_PATTERN = r"^[+-]?[0-9]+$"
 
-_INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -52,7 +49,7 @@ def finite(c) -> Column:
 def is_int_text(c) -> Column:
     """Text that is an optional sign and digits within the 32-bit range."""
     x = _col(c)
-    return x.rlike(INT_PATTERN) & x.try_cast("long").between(_INT_MIN, _INT_MAX)
+    return x.rlike(INT_PATTERN) & x.try_cast("int").isNotNull()
 
 
 def is_decimal_text(c) -> Column:

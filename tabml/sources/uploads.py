@@ -44,38 +44,44 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
-def unquote_all(arr: Column) -> Column:
-    """Remove enclosing quotes of every field and undouble inner ones; empty becomes null."""
-    def one(f):
-        quoted = f.rlike(r'^".*"$') & (F.length(f) >= 2)
-        inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
-        t = F.when(quoted, inner).otherwise(f)
-        return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
-    return F.transform(arr, one)
+def unquote(field: Column) -> Column:
+    """Remove enclosing quotes and undouble inner ones; empty becomes null."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    text = F.when(quoted, inner).otherwise(field)
+    return F.when(text == "", F.lit(None).cast("string")).otherwise(text)
+
+
+def _position_column(column: str) -> str:
+    return f"_pos_{column}"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Classify every line: header, blank, row or bad, with fields and header attached.
+    """Classify every line: header, blank, row or bad, with its raw fields and header.
 
     Output: ``file_name, line_no, line, kind ('header', 'blank', 'data'),
-    header (array), fields (unquoted array), n_fields, reason`` where reason
-    is null for a good data line.
+    header (array), raw (fields with quotes), n_fields, reason, _pos_<column>``
+    where reason is null for a good data line and ``_pos_<column>`` is the
+    1-based header position of each CSV column (0 when absent). Positions are
+    computed once per file, on the header row, and joined to its lines.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     l = lines.select("file_name", "line_no", "line", text.alias("_text"))
-    headers = (l.where(F.col("line_no") == 1)
-               .select("file_name",
-                       unquote_all(split_fields(F.regexp_replace("_text", f"^{_BOM}", "")))
-                       .alias("header")))
-    body = l.where(F.col("line_no") > 1)
-    body = body.withColumn("_raw", F.when(F.col("_text") != "", split_fields(F.col("_text"))))
-    j = body.join(headers, "file_name", "left")
-    n_fields = F.size("_raw")
-    fields = unquote_all(F.col("_raw"))
-    j = j.select("file_name", "line_no", "line",
-                 F.when(F.col("_text") == "", F.lit("blank")).otherwise(F.lit("data")).alias("kind"),
-                 "header", fields.alias("fields"),
-                 F.when(F.col("_text") != "", n_fields).cast("int").alias("n_fields"))
+    header = F.transform(split_fields(F.regexp_replace("_text", f"^{_BOM}", "")), unquote)
+    headers = l.where(F.col("line_no") == 1).select("file_name", header.alias("header"))
+    headers = headers.select("file_name", "header", *[
+        F.array_position("header", F.lit(c)).cast("int").alias(_position_column(c))
+        for c in CSV_COLUMNS])
+    body = l.where(F.col("line_no") > 1).join(headers, "file_name", "left")
+    blank = F.col("_text") == ""
+    # The split is the costly step: a one-row generator evaluates it once per
+    # line, where a plain projection would be inlined into every field lookup.
+    once = F.inline(F.array(F.struct(
+        F.when(blank, F.lit("blank")).otherwise(F.lit("data")).alias("kind"),
+        F.when(~blank, split_fields(F.col("_text"))).alias("raw"))))
+    body = body.select("file_name", "line_no", "line", "header",
+                       *[_position_column(c) for c in CSV_COLUMNS], once)
+    body = body.withColumn("n_fields", F.size("raw").cast("int"))
     typed_ok = F.lit(True)
     for c, t in CSV_TYPES.items():
         v = field_of(c)
@@ -85,19 +91,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
               .when(F.col("header").isNull() | (F.col("n_fields") != F.size("header")),
                     F.lit("field_count"))
               .when(~typed_ok, F.lit("bad_value")))
-    header_rows = headers.select("file_name", F.lit(1).cast("int").alias("line_no"),
-                                 F.lit(None).cast("string").alias("line"),
-                                 F.lit("header").alias("kind"), "header",
-                                 F.lit(None).cast("array<string>").alias("fields"),
-                                 F.size("header").cast("int").alias("n_fields"),
-                                 F.lit(None).cast("string").alias("reason"))
-    return j.withColumn("reason", reason).unionByName(header_rows)
+    header_rows = headers.select(
+        "file_name", F.lit(1).cast("int").alias("line_no"), F.lit(None).cast("string").alias("line"),
+        "header", *[_position_column(c) for c in CSV_COLUMNS], F.lit("header").alias("kind"),
+        F.lit(None).cast("array<string>").alias("raw"), F.size("header").cast("int").alias("n_fields"),
+        F.lit(None).cast("string").alias("reason"))
+    return body.withColumn("reason", reason).unionByName(header_rows)
 
 
 def field_of(column: str) -> Column:
-    """Value of a named column in a parsed line, found by its header position."""
-    pos = F.array_position(F.col("header"), F.lit(column))
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    """Unquoted value of a named column in a parsed line, found by its header position."""
+    pos = F.col(_position_column(column))
+    return F.when(pos > 0, unquote(F.try_element_at(F.col("raw"), pos)))
 
 
 def typed_rows(parsed: DataFrame) -> DataFrame:
@@ -127,8 +132,9 @@ def inferred_types(parsed: DataFrame) -> DataFrame:
     heads = parsed.where(F.col("kind") == "header").select(
         "file_name", F.posexplode("header").alias("position", "column_name"))
     good = parsed.where((F.col("kind") == "data") & F.col("reason").isNull())
-    vals = good.select("file_name", F.posexplode("fields").alias("position", "v")) \
-        .where(F.col("v").isNotNull())
+    vals = (good.select("file_name", F.posexplode("raw").alias("position", "raw_value"))
+            .select("file_name", "position", unquote(F.col("raw_value")).alias("v"))
+            .where(F.col("v").isNotNull()))
     stats = vals.groupBy("file_name", "position").agg(
         F.count(F.lit(1)).alias("n"),
         F.bool_and(is_int_text(F.col("v"))).alias("all_int"),
