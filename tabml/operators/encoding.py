@@ -154,18 +154,26 @@ def fit_encoder(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     """
     one_hot = list(spec.one_hot)
     ordinal = list(spec.ordinal_columns(df.schema))
-    dictionary = category_index(df, one_hot + ordinal)
-    rows = dictionary.select("column_name", "value", "idx").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
+    numeric_src = dict(zip(spec.numeric, spec.numeric_sources()))
+    # Both fits in one job: the bounded dictionary and the three statistics.
+    dictionary = (category_index(df, one_hot + ordinal).limit(max_levels + 1)
+                  .select(F.lit("level").alias("kind"), "column_name", "value", "idx",
+                          F.lit(None).cast("double").alias("mean"),
+                          F.lit(None).cast("double").alias("std")))
+    stats = numeric_statistics(df, numeric_src).select(
+        F.lit("numeric").alias("kind"), "column_name", F.lit(None).cast("string").alias("value"),
+        F.lit(None).cast("double").alias("idx"), "mean", "std")
+    rows = dictionary.unionByName(stats).collect()
+    level_rows = [r for r in rows if r["kind"] == "level"]
+    if len(level_rows) > max_levels:
         raise ValueError(f"categorical columns hold more than {max_levels} distinct values; "
                          "check the cardinality guard for id-like columns")
     levels: dict[str, list[tuple[float, str]]] = {c: [] for c in one_hot + ordinal}
-    for r in rows:
+    for r in level_rows:
         levels[r["column_name"]].append((r["idx"], r["value"]))
     ordered = {c: [v for _, v in sorted(levels[c])] for c in levels}
-    numeric_src = dict(zip(spec.numeric, spec.numeric_sources()))
-    stats = {r["column_name"]: r for r in numeric_statistics(df, numeric_src).collect()}
-    numeric = [(name, src, stats[name]["mean"], stats[name]["std"])
+    stat = {r["column_name"]: r for r in rows if r["kind"] == "numeric"}
+    numeric = [(name, src, stat[name]["mean"], stat[name]["std"])
                for name, src in numeric_src.items()]
     return FittedEncoder(one_hot={c: ordered[c] for c in one_hot},
                          ordinal={c: ordered[c] for c in ordinal},

@@ -19,7 +19,7 @@ from tabml.operators import drift
 from tabml.operators.areas import score_areas
 from tabml.operators.encoding import FittedEncoder, fit_encoder
 from tabml.operators.logreg import coefficients, fit_logistic, score_with_model
-from tabml.operators.prep import clean, label_column, label_levels, split_column
+from tabml.operators.prep import kept_condition, label_column, split_column, with_total_charges
 from tabml.plans.common import baseline_and_latest, extract_rows
 from tabml.schema import DEFAULT_SPEC, FeatureSpec
 from tabml.session import new_folder
@@ -84,6 +84,7 @@ class FeatureTables:
     rows: DataFrame          # customerID, split, Churn (numeric label), features
     encoder: FittedEncoder
     labels: list[str]
+    counts: dict             # n_raw, n_kept, n_train, n_test
 
     @property
     def train(self) -> DataFrame:
@@ -94,18 +95,40 @@ class FeatureTables:
         return self.rows.where(F.col("split") == "test").drop("split")
 
 
+def _label_order(counts: dict[str, int]) -> list[str]:
+    """Label values by descending count, ties by text: index 0 is the commonest."""
+    return [v for v, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))]
+
+
 def build_feature_tables(raw: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
                          test_ratio: float = 0.3, seed: int = 42) -> FeatureTables:
-    """Clean, label (fitted on all kept rows), split, and encode with a train-only fit."""
-    kept = clean(raw, spec)
-    levels = label_levels(kept, spec.label)
-    tagged = (kept.withColumn("_label", label_column(spec.label, levels, spec.positive_label))
+    """Clean, label (fitted on all kept rows), split, and encode with a train-only fit.
+
+    One small aggregate over the extract yields the label levels and the raw,
+    kept, train and test counts together; the encoder fit is the only other
+    pass before the rows are written.
+    """
+    coerced = with_total_charges(raw)
+    tagged = (coerced.withColumn("_kept", kept_condition(coerced, spec))
               .withColumn("split", split_column(spec.id_col, test_ratio, seed)))
+    summary = tagged.groupBy(spec.label, "_kept", "split").agg(F.count(F.lit(1)).alias("n")).collect()
+    label_counts: dict[str, int] = {}
+    counts = {"n_raw": 0, "n_kept": 0, "n_train": 0, "n_test": 0}
+    for r in summary:
+        counts["n_raw"] += r["n"]
+        if r["_kept"]:
+            counts["n_kept"] += r["n"]
+            counts[f"n_{r['split']}"] += r["n"]
+            if r[spec.label] is not None:
+                label_counts[r[spec.label]] = label_counts.get(r[spec.label], 0) + r["n"]
+    levels = _label_order(label_counts)
+    kept = tagged.where(F.col("_kept")).drop("_kept")
+    labelled = kept.withColumn("_label", label_column(spec.label, levels, spec.positive_label))
     # Fit on the input columns only: the label and split tags are not features.
-    enc = fit_encoder(tagged.where(F.col("split") == "train").select(*kept.columns), spec)
-    rows = tagged.select(spec.id_col, "split", F.col("_label").alias(spec.label),
-                         enc.feature_column().alias("features"))
-    return FeatureTables(rows, enc, levels)
+    enc = fit_encoder(kept.where(F.col("split") == "train").drop("split"), spec)
+    rows = labelled.select(spec.id_col, "split", F.col("_label").alias(spec.label),
+                           enc.feature_column().alias("features"))
+    return FeatureTables(rows, enc, levels, counts)
 
 
 def feature_tables(spark: SparkSession, data_dir: str, day=None) -> FeatureTables:
@@ -149,16 +172,15 @@ def training_job(spark: SparkSession, train_path: str, test_path: str,
     model = fit_logistic(train, label="Churn", max_iter=max_iter)
     scored = score_with_model(test, model)
     areas = score_areas(scored, "probability", "Churn").first()
-    n_train, n_test = train.count(), test.count()
-    summary = {"n_train": n_train, "n_test": n_test,
+    n_train = train.count()
+    summary = {"n_train": n_train, "n_test": areas["n"] if areas else 0,
                "auc_roc": areas["auc_roc"] if areas else None,
                "auc_pr": areas["auc_pr"] if areas else None, "max_iter": max_iter}
     metrics = spark.createDataFrame([(summary["auc_roc"], summary["auc_pr"])], "auc double, pr double")
-    append_run_log(metrics_rows(metrics, ws.run_id, ["auc", "pr"]), ws.run_log)
-    append_run_log(param_rows(spark, ws.run_id, {"maxIter": max_iter, "regParam": 0.0,
-                                                  "elasticNetParam": 0.0, "tol": 1e-6,
-                                                  "fitIntercept": True, "threshold": 0.5}),
-                   ws.run_log)
+    params = {"maxIter": max_iter, "regParam": 0.0, "elasticNetParam": 0.0, "tol": 1e-6,
+              "fitIntercept": True, "threshold": 0.5}
+    append_run_log(metrics_rows(metrics, ws.run_id, ["auc", "pr"])
+                   .unionByName(param_rows(spark, ws.run_id, params)), ws.run_log)
     save_classifier(model, ws.model)
     coefs, intercept = coefficients(model)
     summary["version"] = register_model(spark, ws.registry, model_name, coefs, intercept,
@@ -185,10 +207,8 @@ def daily_training(spark: SparkSession, data_dir: str, day=None,
     ws = workspace or Workspace.create(spark)
     day, raw = extract_rows(spark, data_dir, day)
     ft = run_feature_job(spark, raw, ws.train, ws.test, ws.transform)
-    counts = raw.agg(F.count(F.lit(1)).alias("n_raw")).first()
-    n_kept = ft.rows.count()
     s = training_job(spark, ws.train, ws.test, ws)
-    s.update({"extract_date": day, "n_raw": counts["n_raw"], "n_kept": n_kept})
+    s.update({"extract_date": day, "n_raw": ft.counts["n_raw"], "n_kept": ft.counts["n_kept"]})
     return s
 
 
