@@ -31,8 +31,9 @@ def psi_from_body(body: Column | str) -> Column:
     """The psi value of one report's JSON text, by the gate's rules."""
     b = F.col(body) if isinstance(body, str) else body
     parsed = F.from_json(b, "map<string,string>", {"allowNonNumericNumbers": "true"})
-    raw = F.try_element_at(parsed, F.lit("psi"))
-    t = strip_space(raw)
+    raw = strip_space(F.try_element_at(parsed, F.lit("psi")))
+    # Bare NaN/Infinity tokens come back as quoted text; so does a string value.
+    t = F.regexp_replace(raw, r'^"(.*)"$', "$1")
     number = (F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
                      t.try_cast("double"))
               .when(t == "NaN", F.lit(float("nan")))

@@ -23,3 +23,48 @@ def test_write_read_keeps_non_finite(spark, tmp_dir):
         write_report(spark.createDataFrame([(v,)], "psi double"), path)
         back = read_reports(spark, path).first().psi
         assert (math.isnan(back) and math.isnan(v)) or back == v
+
+
+def _expected_psi(body):
+    """The gate's rules applied with Python's own JSON parser."""
+    import json
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(doc, dict):
+        return None
+    if "psi" not in doc:
+        return 0.0
+    v = doc["psi"]
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, str):
+        try:
+            return float(v.strip())
+        except ValueError:
+            return None
+    return None
+
+
+def test_stored_reports_match_python_json(spark, data_root):
+    import pyarrow.parquet as pq
+    from tabml.plans.reports import drift_report_json
+    for scale in ("sf0.01", "odd", "sf0.1"):
+        d = f"{data_root}/{scale}"
+        bodies = dict(zip(*[pq.read_table(f"{d}/drift_reports.parquet").column(c).to_pylist()
+                            for c in ("report_path", "body")]))
+        got = {r.report_path: (r.psi, r.retrain) for r in drift_report_json(spark, d).collect()}
+        assert set(got) == set(bodies)
+        for path, body in bodies.items():
+            want = _expected_psi(body)
+            psi, retrain = got[path]
+            if want is None:
+                assert psi is None, (body, psi)
+            elif math.isnan(want):
+                assert math.isnan(psi), body
+            else:
+                assert psi == want, (body, psi)
+            assert retrain == (want is not None and not math.isnan(want) and want > 0.2)
