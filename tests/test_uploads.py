@@ -58,3 +58,67 @@ def test_landing_folder_round_trip(spark, tmp_dir):
     rows = spark.read.parquet(f"{tmp_dir}/rows").collect()
     assert len(rows) == 1 and rows[0].line_no == 2 and rows[0].customerID == "0001-AAAAA"
     assert spark.read.parquet(f"{tmp_dir}/bad").count() == 0
+
+
+def _python_rows(path):
+    """Typed rows and bad lines of every upload file, parsed with Python's csv module."""
+    import csv
+    import pyarrow.parquet as pq
+    t = pq.read_table(path).to_pylist()
+    files = {}
+    for r in t:
+        files.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    rows, bad = {}, {}
+    for name, lines in files.items():
+        lines.sort()
+        text = {n: l[:-1] if l.endswith("\r") else l for n, l in lines}
+        header = next(csv.reader([text[1].lstrip("﻿")]))
+        for n, l in sorted(text.items()):
+            if n == 1 or l == "":
+                continue
+            fields = next(csv.reader([l]))
+            if len(fields) != len(header):
+                bad[(name, n)] = "field_count"
+                continue
+            rec = {h: (v if v != "" else None) for h, v in zip(header, fields)}
+            ok = True
+            for c in ("SeniorCitizen", "tenure"):
+                v = rec.get(c)
+                if v is not None and not (v.lstrip("+-").isdigit() and v[:1] not in (" ",)
+                                          and -2**31 <= int(v) < 2**31):
+                    ok = False
+            v = rec.get("MonthlyCharges")
+            if v is not None:
+                import re
+                if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v):
+                    ok = False
+            if not ok:
+                bad[(name, n)] = "bad_value"
+                continue
+            rows[(name, n)] = tuple(rec.get(c) for c in CSV_COLUMNS)
+    return rows, bad
+
+
+def test_stored_uploads_match_python_csv(spark, data_root):
+    from tabml.plans.uploads import csv_scan, upload_quarantine
+    for scale in ("sf0.01", "odd"):
+        d = f"{data_root}/{scale}"
+        want_rows, want_bad = _python_rows(f"{d}/upload_lines.parquet")
+        got_bad = {(r.file_name, r.line_no): r.reason for r in upload_quarantine(spark, d).collect()}
+        assert got_bad == want_bad
+        got = {}
+        for r in csv_scan(spark, d).collect():
+            vals = []
+            for c in CSV_COLUMNS:
+                v = r[c]
+                vals.append(None if v is None else (v if isinstance(v, str) else v))
+            got[(r.file_name, r.line_no)] = vals
+        assert set(got) == set(want_rows)
+        for k, want in want_rows.items():
+            for c, g, w in zip(CSV_COLUMNS, got[k], want):
+                if c in ("SeniorCitizen", "tenure"):
+                    assert g == (None if w is None else int(w)), (k, c)
+                elif c == "MonthlyCharges":
+                    assert g == (None if w is None else float(w)), (k, c)
+                else:
+                    assert g == w, (k, c, g, w)
