@@ -1,7 +1,7 @@
 """Command line for the daily jobs, for use with spark-submit.
 
     spark-submit -m tabml.cli features INPUT_CSV TRAIN TEST [--transform PATH]
-    spark-submit -m tabml.cli train TRAIN TEST --workspace DIR
+    spark-submit -m tabml.cli train TRAIN TEST [--workspace DIR]
     spark-submit -m tabml.cli ingest LANDING ROWS QUARANTINE
 
 The session comes from spark-submit's configuration; the jobs never create
@@ -28,7 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     t = sub.add_parser("train", help="fit, evaluate, log and register the churn model")
     t.add_argument("train")
     t.add_argument("test")
-    t.add_argument("--workspace", required=True, help="folder holding registry, run log and models")
+    t.add_argument("--workspace", help="folder for registry, run log and models "
+                                      "(default: a new folder under spark.checkpoint.dir)")
     i = sub.add_parser("ingest", help="parse landed upload files into rows and quarantine")
     i.add_argument("landing")
     i.add_argument("rows")
@@ -42,7 +43,8 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps({"width": ft.encoder.width, "labels": ft.labels}))
     elif args.command == "train":
         import uuid
-        ws = jobs.Workspace(args.workspace, uuid.uuid4().hex)
+        ws = (jobs.Workspace(args.workspace, uuid.uuid4().hex) if args.workspace
+              else jobs.Workspace.create(spark))
         summary = jobs.training_job(spark, args.train, args.test, ws)
         print(json.dumps(summary, default=str))
     else:

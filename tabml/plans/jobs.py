@@ -30,6 +30,7 @@ from tabml.sources.sinks import write_table
 from tabml.sources.snapshots import read_extract_csv
 
 MODEL_NAME = "churn_log_reg"
+TRANSFORM_NAME = "churn_features"
 MAX_ITER = 10
 DRIFT_THRESHOLD = 0.2
 
@@ -207,6 +208,9 @@ def daily_training(spark: SparkSession, data_dir: str, day=None,
     ws = workspace or Workspace.create(spark)
     day, raw = extract_rows(spark, data_dir, day)
     ft = run_feature_job(spark, raw, ws.train, ws.test, ws.transform)
+    # The transform is versioned too, so scoring can load the one a model was trained with.
+    register_model(spark, ws.registry, TRANSFORM_NAME, [], 0.0, ws.run_id, ws.transform,
+                   {"width": str(ft.encoder.width)})
     s = training_job(spark, ws.train, ws.test, ws)
     s.update({"extract_date": day, "n_raw": ft.counts["n_raw"], "n_kept": ft.counts["n_kept"]})
     return s

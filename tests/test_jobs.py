@@ -34,11 +34,12 @@ def test_daily_training_and_registry(spark, sf001):
     assert s["n_train"] + s["n_test"] == s["n_kept"] <= s["n_raw"]
     assert 0.0 <= s["auc_roc"] <= 1.0 and 0.0 <= s["auc_pr"] <= 1.0
     reg = read_registry(spark, ws.registry).collect()
-    assert [r.version for r in reg] == ["1"]
+    assert sorted((r.name, r.version) for r in reg) == [("churn_features", "1"), ("churn_log_reg", "1")]
     keys = {(r.kind, r.key) for r in read_run_log(spark, ws.run_log).collect()}
     assert {("metric", "auc"), ("metric", "pr"), ("param", "maxIter")} <= keys
     jobs.training_job(spark, ws.train, ws.test, ws)
-    assert sorted(r.version for r in read_registry(spark, ws.registry).collect()) == ["1", "2"]
+    versions = read_registry(spark, ws.registry).where("name = 'churn_log_reg'").collect()
+    assert sorted(r.version for r in versions) == ["1", "2"]
 
 
 def test_gate_both_ways(spark, sf001):
@@ -70,3 +71,18 @@ def test_parquet_scan_names_missing_column(spark, tmp_dir, sf001):
         raise AssertionError("expected a schema error")
     except SchemaMismatch as e:
         assert "Contract" in str(e)
+
+
+def test_command_line(spark, sf001, tmp_dir, capsys):
+    from tabml import cli
+    _, raw = extract_rows(spark, sf001)
+    csv_cols = [c for c in raw.columns if c not in ("extract_date", "loaded_at", "source_file")]
+    (raw.select(*csv_cols).coalesce(1).write.option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(f"{tmp_dir}/in"))
+    assert cli.main(["features", f"{tmp_dir}/in", f"{tmp_dir}/train", f"{tmp_dir}/test"]) == 0
+    assert cli.main(["train", f"{tmp_dir}/train", f"{tmp_dir}/test",
+                     "--workspace", f"{tmp_dir}/ws"]) == 0
+    out = capsys.readouterr().out
+    assert '"version": "1"' in out
+    assert read_registry(spark, f"{tmp_dir}/ws/registry").count() == 1
