@@ -40,71 +40,97 @@ def slots_long(df: DataFrame, array_col: str = "features", key: str = "slot",
     return df.select(*keep, F.posexplode(array_col).alias(key, value))
 
 
-def baseline_ranges(baseline: DataFrame, key: str, value: str = "value",
-                    bins: int = DEFAULT_BINS) -> DataFrame:
-    """Per feature: ``lo``, ``hi`` (widened by 0.5 when equal) and the inner edges."""
+def baseline_ranges(baseline: DataFrame, key: str, value: str = "value") -> DataFrame:
+    """Per feature: ``lo`` and ``hi`` of the finite baseline values, widened by 0.5 when equal."""
     r = (baseline.where(finite(value)).groupBy(key)
          .agg(F.min(value).alias("_min"), F.max(value).alias("_max")))
     same = F.col("_min") == F.col("_max")
-    r = r.select(key,
-                 F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("lo"),
-                 F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    inner = [F.col("lo") + F.lit(float(i)) * width for i in range(1, bins)]
-    return r.withColumn("edges", F.array(*inner))
+    return r.select(key,
+                    F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("lo"),
+                    F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("hi"))
 
 
-def _bin_of(value: Column) -> Column:
+def bin_edges(lo: float, hi: float, bins: int = DEFAULT_BINS) -> list[float]:
+    """All ``bins + 1`` edges: ``lo + i * ((hi - lo) / bins)``, the last exactly ``hi``.
+
+    Python floats are IEEE doubles, so these equal the same sums done by Spark.
+    """
+    width = (hi - lo) / bins
+    return [lo + i * width for i in range(bins)] + [hi]
+
+
+def _literal_map(pairs: list[tuple[object, Column]]) -> Column:
+    flat: list[Column] = []
+    for k, v in pairs:
+        flat += [F.lit(k), v]
+    return F.create_map(*flat)
+
+
+def _bin_of(value: Column, inner_edges: Column) -> Column:
     """Number of inner edges at or below the value: the zero-based bin."""
-    return F.aggregate(F.col("edges"), F.lit(0),
+    return F.aggregate(inner_edges, F.lit(0),
                        lambda acc, e: acc + F.when(value >= e, 1).otherwise(0))
 
 
 def aligned_histograms(baseline: DataFrame, current: DataFrame, key: str = "column_name",
                        value: str = "value", cohort: tuple[str, ...] = (),
-                       bins: int = DEFAULT_BINS) -> DataFrame:
+                       bins: int = DEFAULT_BINS, max_features: int = 100_000) -> DataFrame:
     """Counts of both samples on the baseline's bins, with shares.
 
     ``baseline`` holds ``(key, value)`` rows; ``current`` holds
     ``(cohort..., key, value)`` rows, so one call can compare many current
     samples (for example every extract day) with one baseline.
 
+    The baseline range is one row per feature; it is collected (with a hard
+    bound on the number of features) and the edges enter the plan as
+    literals, so binning is a projection and the baseline is read twice in
+    all, the current sample once.
+
     Output: ``cohort..., key, bin, lower, upper, n_baseline, n_current,
     share_baseline, share_current, n_out_of_range`` with all bins present.
     Features absent from the baseline have no range and no rows.
     """
     cohort = tuple(cohort)
-    ranges = F.broadcast(baseline_ranges(baseline, key, value, bins))
-
-    b = baseline.where(finite(value)).join(ranges, key)
-    b_counts = (b.select(key, _bin_of(F.col(value)).alias("bin"))
-                .groupBy(key, "bin").agg(F.count(F.lit(1)).alias("n_baseline")))
-
-    c = current.where(finite(value)).join(ranges, key)
-    inside = (F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))
-    c = c.select(*cohort, key, inside.alias("_in"),
-                 F.when(inside, _bin_of(F.col(value))).alias("bin"))
-    c_counts = (c.groupBy(*cohort, key, "bin")
+    spark = baseline.sparkSession
+    rows = baseline_ranges(baseline, key, value).limit(max_features + 1).collect()
+    if len(rows) > max_features:
+        raise ValueError(f"more than {max_features} features to bin")
+    edges = {r[key]: bin_edges(r["lo"], r["hi"], bins) for r in rows}
+    key_type = baseline.schema[key].dataType.simpleString()
+    grid_rows = [(k, b, e[b], e[b + 1]) for k, e in edges.items() for b in range(bins)]
+    grid = spark.createDataFrame(grid_rows, f"{key} {key_type}, bin int, lower double, upper double")
+    if not edges:
+        empty = grid.select(*[F.lit(None).alias(c) for c in cohort], key, "bin", "lower", "upper")
+        return empty.select(*cohort, key, "bin", "lower", "upper",
+                            *[F.lit(None).cast(t).alias(c) for c, t in (
+                                ("n_baseline", "long"), ("n_current", "long"),
+                                ("share_baseline", "double"), ("share_current", "double"),
+                                ("n_out_of_range", "long"))])
+
+    inner = _literal_map([(k, F.array(*[F.lit(x) for x in e[1:-1]])) for k, e in edges.items()])
+    lo = _literal_map([(k, F.lit(e[0])) for k, e in edges.items()])
+    hi = _literal_map([(k, F.lit(e[-1])) for k, e in edges.items()])
+    x = F.col(value)
+
+    def binned(df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+        k = F.col(key)
+        in_range = (x >= F.try_element_at(lo, k)) & (x <= F.try_element_at(hi, k))
+        return (df.where(finite(value) & F.try_element_at(lo, k).isNotNull())
+                .select(*keep, key, in_range.alias("_in"),
+                        F.when(in_range, _bin_of(x, F.try_element_at(inner, k))).alias("bin")))
+
+    b_counts = (binned(baseline, ()).groupBy(key, "bin")
+                .agg(F.count(F.lit(1)).alias("n_baseline")))
+    c_counts = (binned(current, cohort).groupBy(*cohort, key, "bin")
                 .agg(F.count(F.lit(1)).alias("n"), F.first("_in").alias("_in")))
     c_in = c_counts.where(F.col("_in")).select(*cohort, key, "bin", F.col("n").alias("n_current"))
     out_of_range = (c_counts.groupBy(*cohort, key)
                     .agg(F.sum(F.when(~F.col("_in"), F.col("n")).otherwise(0)).alias("n_out_of_range")))
-
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     if cohort:
-        base_grid = out_of_range.join(ranges, key)
+        full = out_of_range.join(F.broadcast(grid), key)
     else:
-        base_grid = ranges.join(out_of_range, key, "left").fillna(0, subset=["n_out_of_range"])
-    grid = (base_grid
-            .select(*cohort, key, "lo", "hi", "n_out_of_range",
-                    F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")))
-    grid = grid.select(
-        *cohort, key, "bin",
-        (F.col("lo") + F.col("bin").cast("double") * width).alias("lower"),
-        F.when(F.col("bin") == bins - 1, F.col("hi"))
-        .otherwise(F.col("lo") + (F.col("bin") + 1).cast("double") * width).alias("upper"),
-        "n_out_of_range")
-    h = (grid.join(b_counts, [key, "bin"], "left")
+        full = grid.join(out_of_range, key, "left").fillna(0, subset=["n_out_of_range"])
+    h = (full.join(b_counts, [key, "bin"], "left")
          .join(c_in, [*cohort, key, "bin"], "left")
          .fillna(0, subset=["n_baseline", "n_current"]))
     part = Window.partitionBy(*cohort, key)
