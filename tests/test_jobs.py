@@ -86,3 +86,28 @@ def test_command_line(spark, sf001, tmp_dir, capsys):
     out = capsys.readouterr().out
     assert '"version": "1"' in out
     assert read_registry(spark, f"{tmp_dir}/ws/registry").count() == 1
+
+
+def test_day_folders_replace_only_days_written(spark, sf001, tmp_dir):
+    from tabml.sources.sinks import read_day_folders, write_day_folders
+    df = snapshots(spark, sf001).select("customerID", "extract_date", "Churn")
+    path = f"{tmp_dir}/days"
+    write_day_folders(df, path)
+    write_day_folders(df, path)
+    assert read_day_folders(spark, path).count() == df.count()
+    first = df.agg(F.min("extract_date")).first()[0]
+    one_day = df.where(F.col("extract_date") == first).limit(3)
+    write_day_folders(one_day, path)
+    back = read_day_folders(spark, path)
+    assert back.where(F.col("extract_date") == first).count() == 3
+    assert back.where(F.col("extract_date") != first).count() == \
+        df.where(F.col("extract_date") != first).count()
+
+
+def test_stored_models_load_back_exactly(spark, sf001):
+    from tabml.plans.serving import model_save_load, versions
+    stored = {(r.name, r.version): (list(r.coefficients), r.intercept)
+              for r in versions(spark, sf001).where("coefficients is not null").collect()}
+    loaded = {(r.name, r.version): (list(r.coefficients), r.intercept)
+              for r in model_save_load(spark, sf001).collect()}
+    assert loaded == stored

@@ -64,3 +64,30 @@ def test_request_rate_stream_equals_batch(spark, sf001, tmp_dir):
             .agg(F.count(F.lit(1)).alias("n_requests"), F.sum(rows).cast("long").alias("n_rows")))
     cols = ["window_start", "client_id", "n_requests", "n_rows"]
     assert _rows(got.select(*cols)) == _rows(want.select(*cols))
+
+
+def test_watermark_drops_rows_that_arrive_too_late(spark, tmp_dir):
+    import datetime as dt
+    landing = f"{tmp_dir}/landing"
+    schema = ("request_id long, sent_at timestamp, received_at timestamp, client_id string, "
+              "model_name string, customer_id string, features array<array<double>>")
+    t0 = dt.datetime(2026, 3, 1, 12, 0, 0)
+    # Made-up requests: a first file advances the watermark to 12:00 - 1h.
+    first = [(1, t0, t0, "c", None, None, None), (2, t0 - dt.timedelta(minutes=30), t0, "c", None,
+                                                   None, None)]
+    # Second file: one row within the hour, one sent two hours before the watermark.
+    second = [(3, t0 - dt.timedelta(minutes=50), t0, "c", None, None, None),
+              (4, t0 - dt.timedelta(hours=3), t0, "c", None, None, None)]
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(landing)
+    q = windows.start_windowed(spark, landing, windows.send_time_counts, f"{tmp_dir}/sink",
+                               f"{tmp_dir}/ckpt")
+    q.awaitTermination()
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(landing)
+    q = windows.start_windowed(spark, landing, windows.send_time_counts, f"{tmp_dir}/sink",
+                               f"{tmp_dir}/ckpt")
+    q.awaitTermination()
+    got = latest_per_key(read_batches(spark, f"{tmp_dir}/sink"), ["window_start"])
+    counts = {r.window_start: r.n_requests for r in got.collect()}
+    assert counts.get(t0 - dt.timedelta(hours=3)) is None
+    assert counts[t0 - dt.timedelta(minutes=50)] == 1
+    assert sum(counts.values()) == 3
