@@ -259,11 +259,19 @@ def daily_drift_series(spark: SparkSession, data_dir: str, threshold: float = 0.
                     drift.drift_decision(F.col("psi"), threshold).alias("retrain"))
 
 
-def slot_drift(base: DataFrame, cur: DataFrame, epsilon: float | None = drift.DEFAULT_EPSILON):
-    """Per-slot PSI of two cleaned samples encoded by the layout fitted on ``base``."""
+def slot_drift(base: DataFrame, cur: DataFrame, epsilon: float | None = drift.DEFAULT_EPSILON,
+               pooled: bool = False):
+    """PSI of two cleaned samples encoded by the layout fitted on ``base``.
+
+    Per feature slot by default; ``pooled=True`` puts every value of every
+    slot into one sample per side and returns a single PSI (slot -1).
+    """
     enc = fit_encoder(base)
     b = drift.slots_long(base.select(enc.feature_column().alias("features")))
     c = drift.slots_long(cur.select(enc.feature_column().alias("features")))
+    if pooled:
+        b = b.withColumn("slot", F.lit(-1))
+        c = c.withColumn("slot", F.lit(-1))
     h = drift.aligned_histograms(b, c, key="slot")
     return enc, drift.psi(h, key="slot", epsilon=epsilon)
 

@@ -86,3 +86,20 @@ def test_decision(spark):
                                "psi double")
     got = [r[0] for r in df.select(drift.drift_decision(F.col("psi"))).collect()]
     assert got == [False, True, True, False, False]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.floats(-1e6, 1e6), min_size=2, max_size=40),
+       st.lists(st.floats(-1e6, 1e6), min_size=1, max_size=40))
+def test_psi_is_never_negative(spark, base, cur):
+    h = drift.aligned_histograms(_long(spark, base), _long(spark, cur))
+    p = drift.psi(h).first().psi
+    assert p is None or p >= 0.0
+
+
+def test_pooled_slot_drift(spark, sf001):
+    from tabml.plans.customers import baseline_and_latest, slot_drift
+    _, _, base, cur = baseline_and_latest(spark, sf001)
+    enc, p = slot_drift(base, cur, pooled=True)
+    rows = p.collect()
+    assert len(rows) == 1 and rows[0].slot == -1 and rows[0].psi >= 0.0

@@ -111,3 +111,15 @@ def test_stored_models_load_back_exactly(spark, sf001):
     loaded = {(r.name, r.version): (list(r.coefficients), r.intercept)
               for r in model_save_load(spark, sf001).collect()}
     assert loaded == stored
+
+
+def test_test_rows_do_not_change_the_fit(spark, sf001):
+    from tabml.operators.prep import split_column
+    _, raw = extract_rows(spark, sf001)
+    a = jobs.build_feature_tables(raw)
+    # Made-up change to the test rows only: every test customer's charges are doubled.
+    is_test = split_column("customerID") == "test"
+    changed = raw.withColumn("MonthlyCharges",
+                             F.when(is_test, F.col("MonthlyCharges") * 2).otherwise(F.col("MonthlyCharges")))
+    b = jobs.build_feature_tables(changed)
+    assert a.encoder == b.encoder
