@@ -7,9 +7,10 @@ straight lines (so this is not average precision).
 
 Distributed plan: rows collapse to one row per distinct score (map-side
 partial aggregation, so heavy ties cost nothing). Distinct scores are then
-cut into score-range buckets at approximate quantiles; a cumulative sum over
-the (few) bucket totals gives each bucket's offset, and a window partitioned
-by bucket finishes the running sums. No step holds all scores in one task.
+cut into score-range buckets at approximate quantiles of the scores; a
+cumulative sum over the (few) bucket totals gives each bucket's offset, and
+a window partitioned by bucket finishes the running sums. No step holds all
+scores in one task.
 """
 
 from __future__ import annotations
@@ -79,7 +80,9 @@ def score_areas(df: DataFrame, score: str | Column = "score", label: str | Colum
     g = rows.groupBy(*group, "s").agg(F.sum("y").alias("p"),
                                      (F.count(F.lit(1)) - F.sum("y")).alias("n"))
     k = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), 1)
-    bounds = g.approxQuantile("s", [i / k for i in range(1, k)], relative_error) if k > 1 else []
+    # Bounds from the raw scores: a scan without a shuffle. A bucket then
+    # holds about 1/k of the rows, hence at most that many distinct scores.
+    bounds = rows.approxQuantile("s", [i / k for i in range(1, k)], relative_error) if k > 1 else []
     gb = _bucketize(g, bounds)
 
     totals = gb.groupBy(*group, "bucket").agg(F.sum("p").alias("bp"), F.sum("n").alias("bn"))

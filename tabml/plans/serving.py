@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabml.functions.columns import finite, utc_day
 from tabml.operators import drift
 from tabml.operators.areas import score_areas
+from tabml.operators.joins import lookup_join
 from tabml.operators.scoring import latest_production, score_rows, validate_requests
 from tabml.plans.common import snapshots
 from tabml.session import new_folder
@@ -129,7 +130,8 @@ def served_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     _, last = extract_bounds(snaps)
     labels = (one_extract(snaps, last).groupBy(F.col("customerID").alias("customer_id"))
               .agg(F.max(F.when(F.col("Churn") == "Yes", 1.0).otherwise(0.0)).alias("label")))
-    s = batch_score(spark, data_dir).join(labels, "customer_id")
+    # One label row per customer; a hot customer in the requests is spread by the lookup.
+    s = lookup_join(batch_score(spark, data_dir), labels, ["customer_id"])
     a = score_areas(s, "probability", "label", group=("model_name", "model_version"))
     return a.select("model_name", "model_version", "n", "n_pos", "auc_roc")
 
