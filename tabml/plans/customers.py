@@ -31,6 +31,8 @@ from tabml.sources.snapshots import SNAPSHOT_COLUMNS, extract_bounds, one_extrac
 DRIFT_COLUMNS = ("tenure", "MonthlyCharges", TOTAL_CHARGES)
 # The label value that means the customer left.
 CHURNED = "Yes"
+# Contract values times two tenure bands; a hard bound on what is collected.
+MAX_CELLS = 10_000
 
 
 # -- cleaning ----------------------------------------------------------------
@@ -333,7 +335,9 @@ def _fit_cell_model(rows: DataFrame):
     """
     cells = rows.select("cell", "label")
     idx = category_index(cells, ["cell"])
-    levels = [r["value"] for r in idx.orderBy("idx").collect()]
+    levels = [r["value"] for r in idx.orderBy("idx").limit(MAX_CELLS + 1).collect()]
+    if len(levels) > MAX_CELLS:
+        raise ValueError(f"more than {MAX_CELLS} cells; Contract looks id-like")
     # One level per (contract, tenure band) pair: a handful of rows.
     onehot = F.array(*[F.when(F.col("cell") == F.lit(v), 1.0).otherwise(0.0) for v in levels[:-1]]) \
         if len(levels) > 1 else F.array().cast("array<double>")

@@ -33,6 +33,8 @@ MODEL_NAME = "churn_log_reg"
 TRANSFORM_NAME = "churn_features"
 MAX_ITER = 10
 DRIFT_THRESHOLD = 0.2
+# A binary label has two values; anything near this bound is not a label.
+MAX_LABELS = 1000
 
 
 @dataclass
@@ -112,7 +114,10 @@ def build_feature_tables(raw: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     coerced = with_total_charges(raw)
     tagged = (coerced.withColumn("_kept", kept_condition(coerced, spec))
               .withColumn("split", split_column(spec.id_col, test_ratio, seed)))
-    summary = tagged.groupBy(spec.label, "_kept", "split").agg(F.count(F.lit(1)).alias("n")).collect()
+    summary = (tagged.groupBy(spec.label, "_kept", "split").agg(F.count(F.lit(1)).alias("n"))
+               .limit(4 * MAX_LABELS + 1).collect())
+    if len(summary) > 4 * MAX_LABELS:
+        raise ValueError(f"label {spec.label!r} has more than {MAX_LABELS} values")
     label_counts: dict[str, int] = {}
     counts = {"n_raw": 0, "n_kept": 0, "n_train": 0, "n_test": 0}
     for r in summary:
