@@ -383,6 +383,24 @@ def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coefficient_frame(spark, coefs, intercept)
 
 
+def named_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the daily ten-iteration model next to the name of their slot.
+
+    The fit is the one of ``logreg_fit`` (train split of the latest extract);
+    the names come from the layout fitted on the same train rows, so a
+    coefficient can be read as "PaymentMethod=Electronic check" or "tenure".
+    """
+    from tabml.plans.jobs import feature_tables
+    ft = feature_tables(spark, data_dir)
+    model = fit_logistic(ft.train, label="Churn", max_iter=10)
+    coefs, intercept = coefficients(model)
+    names = {slot: (col, kind, name) for slot, col, _, kind, name in ft.encoder.slot_names()}
+    rows = [(-1, None, "intercept", "intercept", float(intercept))] + [
+        (i, names[i][0], names[i][1], names[i][2], float(c)) for i, c in enumerate(coefs)]
+    return spark.createDataFrame(
+        rows, "slot int, column_name string, kind string, name string, coefficient double")
+
+
 def separating_slots(encoded: DataFrame, enc, label: str = "label") -> bool:
     """True when a single slot or one-hot level separates the labels.
 

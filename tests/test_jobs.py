@@ -123,3 +123,10 @@ def test_test_rows_do_not_change_the_fit(spark, sf001):
                              F.when(is_test, F.col("MonthlyCharges") * 2).otherwise(F.col("MonthlyCharges")))
     b = jobs.build_feature_tables(changed)
     assert a.encoder == b.encoder
+
+
+def test_named_coefficients_cover_every_slot(spark, sf001):
+    rows = customers.named_coefficients(spark, sf001).collect()
+    width = jobs.feature_tables(spark, sf001).encoder.width
+    assert sorted(r.slot for r in rows) == list(range(-1, width))
+    assert all(r.name for r in rows)
