@@ -97,15 +97,17 @@ def aligned_histograms(baseline: DataFrame, current: DataFrame, key: str = "colu
         raise ValueError(f"more than {max_features} features to bin")
     edges = {r[key]: bin_edges(r["lo"], r["hi"], bins) for r in rows}
     key_type = baseline.schema[key].dataType.simpleString()
+    # Bin -1 carries the current values outside the baseline range; every
+    # join below is on (key, bin), so none degenerates to a cross product
+    # when there is a single feature.
     grid_rows = [(k, b, e[b], e[b + 1]) for k, e in edges.items() for b in range(bins)]
+    grid_rows += [(k, -1, None, None) for k in edges]
     grid = spark.createDataFrame(grid_rows, f"{key} {key_type}, bin int, lower double, upper double")
+    out_cols = [("n_baseline", "long"), ("n_current", "long"), ("share_baseline", "double"),
+                ("share_current", "double"), ("n_out_of_range", "long")]
     if not edges:
-        empty = grid.select(*[F.lit(None).alias(c) for c in cohort], key, "bin", "lower", "upper")
-        return empty.select(*cohort, key, "bin", "lower", "upper",
-                            *[F.lit(None).cast(t).alias(c) for c, t in (
-                                ("n_baseline", "long"), ("n_current", "long"),
-                                ("share_baseline", "double"), ("share_current", "double"),
-                                ("n_out_of_range", "long"))])
+        return grid.select(*[F.lit(None).alias(c) for c in cohort], key, "bin", "lower", "upper",
+                           *[F.lit(None).cast(t).alias(c) for c, t in out_cols])
 
     inner = _literal_map([(k, F.array(*[F.lit(x) for x in e[1:-1]])) for k, e in edges.items()])
     lo = _literal_map([(k, F.lit(e[0])) for k, e in edges.items()])
@@ -116,33 +118,35 @@ def aligned_histograms(baseline: DataFrame, current: DataFrame, key: str = "colu
         k = F.col(key)
         in_range = (x >= F.try_element_at(lo, k)) & (x <= F.try_element_at(hi, k))
         return (df.where(finite(value) & F.try_element_at(lo, k).isNotNull())
-                .select(*keep, key, in_range.alias("_in"),
-                        F.when(in_range, _bin_of(x, F.try_element_at(inner, k))).alias("bin")))
+                .select(*keep, key, F.when(in_range, _bin_of(x, F.try_element_at(inner, k)))
+                        .otherwise(F.lit(-1)).alias("bin")))
 
     b_counts = (binned(baseline, ()).groupBy(key, "bin")
                 .agg(F.count(F.lit(1)).alias("n_baseline")))
     c_counts = (binned(current, cohort).groupBy(*cohort, key, "bin")
-                .agg(F.count(F.lit(1)).alias("n"), F.first("_in").alias("_in")))
-    c_in = c_counts.where(F.col("_in")).select(*cohort, key, "bin", F.col("n").alias("n_current"))
-    out_of_range = (c_counts.groupBy(*cohort, key)
-                    .agg(F.sum(F.when(~F.col("_in"), F.col("n")).otherwise(0)).alias("n_out_of_range")))
+                .agg(F.count(F.lit(1)).alias("n_current")))
     if cohort:
-        full = out_of_range.join(F.broadcast(grid), key)
+        cells = (c_counts.select(*cohort, key).distinct()
+                 .withColumn("bin", F.explode(F.sequence(F.lit(-1), F.lit(bins - 1))))
+                 .join(F.broadcast(grid), [key, "bin"], "left"))
     else:
-        full = grid.join(out_of_range, key, "left").fillna(0, subset=["n_out_of_range"])
-    h = (full.join(b_counts, [key, "bin"], "left")
-         .join(c_in, [*cohort, key, "bin"], "left")
+        cells = grid
+    h = (cells.join(b_counts, [key, "bin"], "left")
+         .join(c_counts, [*cohort, key, "bin"], "left")
          .fillna(0, subset=["n_baseline", "n_current"]))
     part = Window.partitionBy(*cohort, key)
-    tot_b = F.sum("n_baseline").over(part)
-    tot_c = F.sum("n_current").over(part)
-    return h.select(
+    inside = F.col("bin") >= 0
+    h = h.select("*",
+                 F.sum(F.when(inside, F.col("n_baseline")).otherwise(0)).over(part).alias("_tb"),
+                 F.sum(F.when(inside, F.col("n_current")).otherwise(0)).over(part).alias("_tc"),
+                 F.sum(F.when(~inside, F.col("n_current")).otherwise(0)).over(part).alias("_out"))
+    return h.where(inside).select(
         *cohort, key, F.col("bin").cast("int").alias("bin"), "lower", "upper",
         F.col("n_baseline").cast("long").alias("n_baseline"),
         F.col("n_current").cast("long").alias("n_current"),
-        F.when(tot_b > 0, F.col("n_baseline") / tot_b).alias("share_baseline"),
-        F.when(tot_c > 0, F.col("n_current") / tot_c).alias("share_current"),
-        F.col("n_out_of_range").cast("long").alias("n_out_of_range"))
+        F.when(F.col("_tb") > 0, F.col("n_baseline") / F.col("_tb")).alias("share_baseline"),
+        F.when(F.col("_tc") > 0, F.col("n_current") / F.col("_tc")).alias("share_current"),
+        F.col("_out").cast("long").alias("n_out_of_range"))
 
 
 def psi_term(e: Column, a: Column, epsilon: float | None) -> Column:
