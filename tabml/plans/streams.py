@@ -14,7 +14,7 @@ from tabml.session import new_folder
 from tabml.sources.tables import table_path
 from tabml.streaming import windows
 from tabml.streaming.scoring import (
-    RESPONSE_SCHEMA, SCORED_SCHEMA, ProductionModels, start_scoring,
+    RESPONSE_SCHEMA, SCORED_SCHEMA, ProductionModels, start_scoring, stream_location,
 )
 from tabml.streaming.sinks import latest_per_key, read_batches
 
@@ -24,8 +24,9 @@ VERSIONS = "model_versions"
 
 def _run_scoring(spark: SparkSession, data_dir: str, responses: bool) -> DataFrame:
     root = new_folder(spark, "scoring-stream")
-    q = start_scoring(spark, data_dir, table_path(data_dir, VERSIONS), f"{root}/sink",
-                      f"{root}/checkpoint", responses=responses, file_glob=f"{REQUESTS}.parquet")
+    folder, glob = stream_location(spark, table_path(data_dir, REQUESTS))
+    q = start_scoring(spark, folder, table_path(data_dir, VERSIONS), f"{root}/sink",
+                      f"{root}/checkpoint", responses=responses, file_glob=glob)
     q.awaitTermination()
     return read_batches(spark, f"{root}/sink", RESPONSE_SCHEMA if responses else SCORED_SCHEMA)
 
@@ -44,8 +45,9 @@ def production_scoring_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_windows(spark: SparkSession, data_dir: str, build, keys: list[str]) -> DataFrame:
     root = new_folder(spark, "window-stream")
-    q = windows.start_windowed(spark, data_dir, build, f"{root}/sink", f"{root}/checkpoint",
-                               file_glob=f"{REQUESTS}.parquet")
+    folder, glob = stream_location(spark, table_path(data_dir, REQUESTS))
+    q = windows.start_windowed(spark, folder, build, f"{root}/sink", f"{root}/checkpoint",
+                               file_glob=glob)
     q.awaitTermination()
     return latest_per_key(read_batches(spark, f"{root}/sink"), keys)
 

@@ -90,6 +90,20 @@ def respond_batch(batch: DataFrame, models: DataFrame) -> DataFrame:
                     F.current_timestamp().alias("scored_at"))
 
 
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to stream the table stored at ``path``.
+
+    A table stored as a folder of files streams from that folder; a table
+    stored as one file streams from its parent folder, limited to its name.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    return hpath.getParent().toString(), hpath.getName()
+
+
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
                    file_glob: str | None = None) -> DataFrame:
     """Request files in the folder ``source`` read as a stream.

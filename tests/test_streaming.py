@@ -91,3 +91,12 @@ def test_watermark_drops_rows_that_arrive_too_late(spark, tmp_dir):
     assert counts.get(t0 - dt.timedelta(hours=3)) is None
     assert counts[t0 - dt.timedelta(minutes=50)] == 1
     assert sum(counts.values()) == 3
+
+
+def test_stream_location_for_file_and_folder(spark, sf001, tmp_dir):
+    from tabml.streaming.scoring import stream_location
+    folder, glob = stream_location(spark, table_path(sf001, "score_requests"))
+    assert glob == "score_requests.parquet" and folder.endswith("sf0.01")
+    spark.read.parquet(table_path(sf001, "model_versions")).write.parquet(f"{tmp_dir}/t.parquet")
+    folder, glob = stream_location(spark, f"{tmp_dir}/t.parquet")
+    assert glob is None and folder == f"{tmp_dir}/t.parquet"
