@@ -11,9 +11,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
-)
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tabml.functions.columns import coerce_double
 from tabml.operators import drift
@@ -25,7 +23,7 @@ from tabml.operators.prep import (
 )
 from tabml.plans.common import baseline_and_latest, kept_rows, snapshots
 from tabml.schema import CSV_COLUMNS, DEFAULT_SPEC, TOTAL_CHARGES
-from tabml.sources.snapshots import SNAPSHOT_COLUMNS, extract_bounds, one_extract
+from tabml.sources.snapshots import SNAPSHOT_COLUMNS, extract_bounds
 
 # Numeric columns compared by the drift checks, under their reported names.
 DRIFT_COLUMNS = ("tenure", "MonthlyCharges", TOTAL_CHARGES)

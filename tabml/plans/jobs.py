@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.operators import drift
 from tabml.operators.areas import score_areas
 from tabml.operators.encoding import FittedEncoder, fit_encoder
 from tabml.operators.logreg import coefficients, fit_logistic, score_with_model

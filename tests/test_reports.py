@@ -1,6 +1,5 @@
 import math
 
-from pyspark.sql import functions as F
 
 from tabml.sources.reports import psi_from_body, read_reports, write_report
 
