@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each fixed-result query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each fixed-result query returns.
 
 The SQL files beside this module are independent formulations used to test
 the Spark queries: they read the same tables registered as views under their
@@ -33,7 +33,7 @@ def _body(name: str) -> str:
 
 @cache
 def sql(name: str) -> str:
-    """The reference SQL of one query, with shared parts spliced in."""
+    """The expected-result SQL of one query, with shared parts spliced in."""
     text = _read(name)
     if "__AREAS2__" in text:
         text = text.replace("__AREAS2__", _body("score_areas").replace("FROM scored", "FROM scored2"))
