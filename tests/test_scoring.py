@@ -35,12 +35,17 @@ def test_validation_and_scores(spark):
         (7, "c", [[1.0, 1.0]]),
         (8, "A", [[1.0, 1.0]]),
         (9, "a", [None]),
+        (10, "a", [[1.0, 2.0], [float("inf"), 1.0]]),
+        (11, "a", [[1.0, None]]),
+        (12, "a", [[1.0, float("-inf")]]),
+        (13, "a", [[None, 1.0], None]),
     ], "request_id long, model_name string, features array<array<double>>").withColumn(
         "received_at", F.current_timestamp()).withColumn("customer_id", F.lit(None).cast("string"))
     v = validate_requests(reqs, latest_production(_versions(spark)), default_model="a")
     status = {r.request_id: r.status for r in v.collect()}
     assert status == {1: "ok", 2: "ok", 3: "empty", 4: "no_model", 5: "bad_width", 6: "bad_value",
-                      7: "no_model", 8: "no_model", 9: "bad_width"}
+                      7: "no_model", 8: "no_model", 9: "bad_width", 10: "bad_value", 11: "bad_value",
+                      12: "bad_value", 13: "bad_width"}
     rows = {(r.request_id, r.row_pos): r for r in score_rows(v).collect()}
     assert set(rows) == {(1, 0), (1, 1), (2, 0)}
     assert rows[(1, 0)].margin == -1.0 and rows[(1, 1)].margin == -1.0
