@@ -46,6 +46,21 @@ def finite(c) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+def all_finite(arr) -> Column:
+    """True when an array of doubles holds no null, NaN or infinite value.
+
+    Array built-ins instead of a per-value lambda, so it stays in generated
+    code: Spark orders NaN above +inf, so the maximum is NaN or +inf exactly
+    when one of them is present, and dropping nulls shrinks the array exactly
+    when one is there. An empty array counts as finite.
+    """
+    a = _col(arr)
+    top, bottom = F.array_max(a), F.array_min(a)
+    bad = ((F.size(a) != F.size(F.array_compact(a))) | F.isnan(top)
+           | (top == F.lit(float("inf"))) | (bottom == F.lit(float("-inf"))))
+    return ~F.coalesce(bad, F.lit(False))
+
+
 def is_int_text(c) -> Column:
     """Text that is an optional sign and digits within the 32-bit range."""
     x = _col(c)

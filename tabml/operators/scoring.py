@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabml.functions.columns import all_finite
 from tabml.operators.logreg import margin, prediction, probability
 from tabml.session import broadcast_if_small
 
@@ -43,16 +44,8 @@ def latest_production(versions: DataFrame, stage: str = PRODUCTION) -> DataFrame
 
 
 def _any_bad_value(rows: Column) -> Column:
-    """Some value is null, NaN or infinite, given no row is null.
-
-    Built from array built-ins rather than a per-value lambda: Spark orders
-    NaN above +inf, so the maximum is NaN or +inf exactly when one of them is
-    present, and dropping nulls shrinks the array exactly when one is there.
-    """
-    flat = F.flatten(rows)
-    top, bottom = F.array_max(flat), F.array_min(flat)
-    return ((F.size(flat) != F.size(F.array_compact(flat))) | F.isnan(top)
-            | (top == F.lit(float("inf"))) | (bottom == F.lit(float("-inf"))))
+    """Some value is null, NaN or infinite, given no row is null."""
+    return ~all_finite(F.flatten(rows))
 
 
 def request_status(features: Column, coefs: Column, version: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabml.functions.columns import finite, utc_day
+from tabml.functions.columns import all_finite, utc_day
 from tabml.operators import drift
 from tabml.operators.areas import score_areas
 from tabml.operators.joins import lookup_join
@@ -99,7 +99,7 @@ def _served_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (r.withColumn("week", week).where(F.col("week").isNotNull())
             .select("week", F.explode("features").alias("row")))
     good = (F.col("row").isNotNull() & (F.size("row") == FEATURE_WIDTH)
-            & F.forall("row", lambda v: finite(v)))
+            & all_finite("row"))
     return rows.where(good)
 
 

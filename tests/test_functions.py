@@ -57,3 +57,12 @@ def test_split_is_stable_disjoint_and_exhaustive(spark):
     assert a == b and set(a) == set(ids)
     share = sum(v == "test" for v in a.values()) / len(a)
     assert abs(share - 0.3) <= 3 * math.sqrt(0.21 / len(a))
+
+
+def test_all_finite(spark):
+    from tabml.functions.columns import all_finite
+    rows = [([1.0, 2.0],), ([1.0, float("nan")],), ([float("inf")],), ([-float("inf"), 0.0],),
+            ([1.0, None],), ([],)]
+    df = spark.createDataFrame(rows, "a array<double>")
+    assert [r[0] for r in df.select(all_finite("a")).collect()] == [True, False, False, False,
+                                                                     False, True]
