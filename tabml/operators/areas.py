@@ -6,8 +6,8 @@ starts at recall 0 with the first point's precision and joins points with
 straight lines (so this is not average precision).
 
 Distributed plan: rows collapse to one row per distinct score (map-side
-partial aggregation, so heavy ties cost nothing). Distinct scores are then
-cut into score-range buckets at approximate quantiles of the scores; a
+partial aggregation, so heavy ties cost nothing), checkpointed once. Distinct
+scores are then cut into score-range buckets at approximate quantiles; a
 cumulative sum over the (few) bucket totals gives each bucket's offset, and
 a window partitioned by bucket finishes the running sums. No step holds all
 scores in one task.
@@ -19,6 +19,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabml.session import ensure_checkpoint_dir
+
 _INF = float("inf")
 
 
@@ -49,7 +51,8 @@ def _finish(points: DataFrame, group: tuple[str, ...]) -> DataFrame:
 
 def score_areas(df: DataFrame, score: str | Column = "score", label: str | Column = "label",
                 group: tuple[str, ...] = (), exact: bool = True, max_points: int = 1000,
-                buckets: int | None = None, relative_error: float = 1e-4) -> DataFrame:
+                buckets: int | None = None, relative_error: float = 1e-4,
+                materialize: bool = True) -> DataFrame:
     """ROC and PR areas of ``score`` against a 0/1 ``label`` per ``group``.
 
     Output ``(group..., n, n_pos, auc_roc, auc_pr)``; areas are null when a
@@ -58,6 +61,9 @@ def score_areas(df: DataFrame, score: str | Column = "score", label: str | Colum
     ``exact=False`` reduces each curve to at most ``max_points`` points by
     merging runs of consecutive scores at approximate quantiles of the rows,
     the evaluator's default trade of exactness for a bounded curve.
+
+    ``materialize`` checkpoints the per-score counts so the input is
+    computed once; turn it off for cheap inputs read straight from a table.
     """
     group = tuple(group)
     s = F.col(score) if isinstance(score, str) else score
@@ -79,10 +85,15 @@ def score_areas(df: DataFrame, score: str | Column = "score", label: str | Colum
 
     g = rows.groupBy(*group, "s").agg(F.sum("y").alias("p"),
                                      (F.count(F.lit(1)) - F.sum("y")).alias("n"))
+    if materialize:
+        # The bounds and both branches below read the per-score table; a
+        # reliable checkpoint in the shared folder computes the (possibly
+        # costly) scored input once and cuts its lineage.
+        ensure_checkpoint_dir(spark)
+        g = g.checkpoint(eager=True)
     k = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), 1)
-    # Bounds from the raw scores: a scan without a shuffle. A bucket then
-    # holds about 1/k of the rows, hence at most that many distinct scores.
-    bounds = rows.approxQuantile("s", [i / k for i in range(1, k)], relative_error) if k > 1 else []
+    # Equal-count buckets of distinct scores bound the rows each window task sorts.
+    bounds = g.approxQuantile("s", [i / k for i in range(1, k)], relative_error) if k > 1 else []
     gb = _bucketize(g, bounds)
 
     totals = gb.groupBy(*group, "bucket").agg(F.sum("p").alias("bp"), F.sum("n").alias("bn"))

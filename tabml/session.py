@@ -29,6 +29,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared root; returns that root."""
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing path under the shared root for one run's output."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
