@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,10 +149,19 @@ def churn_feature_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_feature_job(spark: SparkSession, raw: DataFrame, train_path: str, test_path: str,
                     transform_path: str | None = None) -> FeatureTables:
-    """Write the train and test feature tables (replacing earlier output) and the transform."""
+    """Write the train and test feature tables (replacing earlier output) and the transform.
+
+    The encoded rows feed both writes, so they are kept (memory, then disk)
+    for the two writes and released afterwards; a lost block is recomputed
+    from its lineage.
+    """
     ft = build_feature_tables(raw)
-    write_table(ft.train, train_path)
-    write_table(ft.test, test_path)
+    ft.rows = ft.rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(ft.train, train_path)
+        write_table(ft.test, test_path)
+    finally:
+        ft.rows.unpersist()
     if transform_path:
         ft.encoder.save(spark, transform_path)
     return ft
