@@ -21,6 +21,19 @@ from pyspark.sql import functions as F
 from tabml.schema import DEFAULT_SPEC, FeatureSpec
 
 
+def value_counts(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """Rows per non-null value of every listed column, in one pass: ``(column_name, value, n)``.
+
+    Values are compared as text. The columns are stacked into one long
+    column and counted with a map-side partial aggregate, so a value holding
+    most of the rows costs nothing extra.
+    """
+    as_text = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    long = as_text.unpivot([], list(columns), "column_name", "value")
+    return (long.where(F.col("value").isNotNull())
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
 def category_index(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
     """Frequency rank of every value of every listed column, in one pass.
 
@@ -28,12 +41,20 @@ def category_index(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataF
     by ascending text (code point order). Values are compared as text, so the
     integers 1, 10, 2 rank as text. Nulls are not values.
     """
-    as_text = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-    long = as_text.unpivot([], list(columns), "column_name", "value")
-    counts = (long.where(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value"))
-    return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("double"))
+    return value_counts(df, columns).withColumn("idx", (F.row_number().over(w) - 1).cast("double"))
+
+
+def rank_levels(counts: list[tuple[str, str, int]]) -> dict[str, list[str]]:
+    """Levels per column in index order: most rows first, ties by code point order.
+
+    Python compares text by code point, which is the order Spark's byte-wise
+    UTF-8 comparison gives.
+    """
+    out: dict[str, list[tuple[int, str]]] = {}
+    for column, value, n in counts:
+        out.setdefault(column, []).append((-n, value))
+    return {c: [v for _, v in sorted(vals)] for c, vals in out.items()}
 
 
 def numeric_statistics(df: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -155,23 +176,24 @@ def fit_encoder(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     one_hot = list(spec.one_hot)
     ordinal = list(spec.ordinal_columns(df.schema))
     numeric_src = dict(zip(spec.numeric, spec.numeric_sources()))
-    # Both fits in one job: the bounded dictionary and the three statistics.
-    dictionary = (category_index(df, one_hot + ordinal).limit(max_levels + 1)
-                  .select(F.lit("level").alias("kind"), "column_name", "value", "idx",
+    # Both fits in one job: the value counts, collected only up to the bound
+    # (so an id-like column fails fast instead of being ranked), and the
+    # three statistics. Ranking the bounded counts happens on the driver.
+    dictionary = (value_counts(df, one_hot + ordinal).limit(max_levels + 1)
+                  .select(F.lit("level").alias("kind"), "column_name", "value",
+                          F.col("n").cast("double").alias("n"),
                           F.lit(None).cast("double").alias("mean"),
                           F.lit(None).cast("double").alias("std")))
     stats = numeric_statistics(df, numeric_src).select(
         F.lit("numeric").alias("kind"), "column_name", F.lit(None).cast("string").alias("value"),
-        F.lit(None).cast("double").alias("idx"), "mean", "std")
+        F.lit(None).cast("double").alias("n"), "mean", "std")
     rows = dictionary.unionByName(stats).collect()
     level_rows = [r for r in rows if r["kind"] == "level"]
     if len(level_rows) > max_levels:
         raise ValueError(f"categorical columns hold more than {max_levels} distinct values; "
                          "check the cardinality guard for id-like columns")
-    levels: dict[str, list[tuple[float, str]]] = {c: [] for c in one_hot + ordinal}
-    for r in level_rows:
-        levels[r["column_name"]].append((r["idx"], r["value"]))
-    ordered = {c: [v for _, v in sorted(levels[c])] for c in levels}
+    ranked = rank_levels([(r["column_name"], r["value"], int(r["n"])) for r in level_rows])
+    ordered = {c: ranked.get(c, []) for c in one_hot + ordinal}
     stat = {r["column_name"]: r for r in rows if r["kind"] == "numeric"}
     numeric = [(name, src, stat[name]["mean"], stat[name]["std"])
                for name, src in numeric_src.items()]

@@ -59,3 +59,16 @@ def test_encoder_round_trip(spark, tmp_dir):
     a = [r.features for r in enc.transform(df).orderBy("id").collect()]
     b = [r.features for r in back.transform(df).orderBy("id").collect()]
     assert a == b
+
+
+def test_fitted_levels_follow_the_category_index(spark, data_root):
+    from tabml.plans.common import kept_rows
+    from tabml.schema import DEFAULT_SPEC
+    for scale in ("sf0.01", "odd"):
+        _, kept = kept_rows(spark, f"{data_root}/{scale}")
+        enc = fit_encoder(kept)
+        cols = list(DEFAULT_SPEC.categorical_columns(kept.schema))
+        by_window = {}
+        for r in category_index(kept, cols).orderBy("column_name", "idx").collect():
+            by_window.setdefault(r.column_name, []).append(r.value)
+        assert {**enc.one_hot, **enc.ordinal} == by_window
