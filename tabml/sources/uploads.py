@@ -14,7 +14,7 @@ one quote, and the quotes are removed. Empty fields, quoted or not, are null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import is_decimal_text, is_int_text
@@ -28,15 +28,25 @@ _BOM = "﻿"
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every file under ``path`` as ``(file_name, line_no, line)``.
 
-    Each file is read whole by one task (landing files are modest in size),
-    which is what makes line numbers exact.
+    Files are read line by line and split like any text input, so a large
+    file is spread over many tasks. Line numbers are exact: within a split,
+    lines keep their read order (a monotonically increasing id taken at the
+    scan); a split's first line number is one plus the lines in the file's
+    earlier splits, a prefix sum over one row per split.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), "value")
-    # A final newline ends the last line; it does not start another one.
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")) \
-        .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    raw = spark.read.text(path).select(
+        F.input_file_name().alias("file_name"), F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line"))
+    in_split = Window.partitionBy("file_name", "block").orderBy("seq")
+    lines = raw.withColumn("pos", F.row_number().over(in_split))
+    earlier = (Window.partitionBy("file_name").orderBy("block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    splits = (lines.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"))
+              .select("file_name", "block",
+                      F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")))
+    return (lines.join(splits, ["file_name", "block"])
+            .select("file_name", (F.col("offset") + F.col("pos")).cast("int").alias("line_no"),
+                    "line"))
 
 
 def split_fields(line: Column) -> Column:

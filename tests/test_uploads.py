@@ -122,3 +122,26 @@ def test_stored_uploads_match_python_csv(spark, data_root):
                     assert g == (None if w is None else float(w)), (k, c)
                 else:
                     assert g == w, (k, c, g, w)
+
+
+def test_landing_line_numbers_across_splits(spark, tmp_dir):
+    import os
+    os.makedirs(f"{tmp_dir}/many")
+    # Made-up files, large enough to be cut into many splits below.
+    for name, n in (("a.csv", 3000), ("b.csv", 1700)):
+        with open(f"{tmp_dir}/many/{name}", "w") as f:
+            f.write(HEADER + "\n")
+            for i in range(2, n + 1):
+                f.write(",".join(_row(cid=f"{i:04d}-{name[0].upper()}AAAA")) + ("\n" if i % 7 else "\r\n"))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        lines = uploads.read_landing_folder(spark, f"{tmp_dir}/many")
+        got = {(r.file_name.rsplit("/", 1)[1], r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 3000 + 1700
+    assert got[("a.csv", 1)] == HEADER and got[("b.csv", 1)] == HEADER
+    for name, n in (("a.csv", 3000), ("b.csv", 1700)):
+        for i in (2, 777, n):
+            assert got[(name, i)].startswith(f"{i:04d}-")
