@@ -8,11 +8,11 @@ counted (they are reported as ``n_out_of_range``). Null and non-finite values
 are ignored on both sides.
 
 Work at scale: the baseline is scanned once for its range and once for its
-counts, the current sample once. Values are turned into bin numbers with
-plain expressions against a per-feature edge array (one row per feature,
-broadcast), and counts are aggregated map-side before the shuffle, so a hot
-feature or bin costs nothing extra. Everything after the counts is a table of
-``features x bins`` rows.
+counts, the current sample once. The range is one row per feature; it is
+collected and the edges enter the plan as literals, so a value's bin is a
+handful of comparisons inside generated code. Counts are aggregated map-side
+before the shuffle, so a hot feature or bin costs nothing extra. Everything
+after the counts is a table of ``features x bins`` rows.
 """
 
 from __future__ import annotations
@@ -66,10 +66,16 @@ def _literal_map(pairs: list[tuple[object, Column]]) -> Column:
     return F.create_map(*flat)
 
 
-def _bin_of(value: Column, inner_edges: Column) -> Column:
-    """Number of inner edges at or below the value: the zero-based bin."""
-    return F.aggregate(inner_edges, F.lit(0),
-                       lambda acc, e: acc + F.when(value >= e, 1).otherwise(0))
+def _bin_of(value: Column, inner_edges: Column, n_inner: int) -> Column:
+    """Number of inner edges at or below the value: the zero-based bin.
+
+    Unrolled into one comparison per edge (the bin count is fixed when the
+    plan is built), so no lambda runs per value.
+    """
+    total = F.lit(0)
+    for i in range(1, n_inner + 1):
+        total = total + F.when(value >= F.element_at(inner_edges, i), 1).otherwise(0)
+    return total
 
 
 def aligned_histograms(baseline: DataFrame, current: DataFrame, key: str = "column_name",
@@ -118,7 +124,7 @@ def aligned_histograms(baseline: DataFrame, current: DataFrame, key: str = "colu
         k = F.col(key)
         in_range = (x >= F.try_element_at(lo, k)) & (x <= F.try_element_at(hi, k))
         return (df.where(finite(value) & F.try_element_at(lo, k).isNotNull())
-                .select(*keep, key, F.when(in_range, _bin_of(x, F.try_element_at(inner, k)))
+                .select(*keep, key, F.when(in_range, _bin_of(x, F.try_element_at(inner, k), bins - 1))
                         .otherwise(F.lit(-1)).alias("bin")))
 
     b_counts = (binned(baseline, ()).groupBy(key, "bin")
