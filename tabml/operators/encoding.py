@@ -154,9 +154,9 @@ class FittedEncoder:
                    numeric=[tuple(x) for x in d["numeric"]], output=d.get("output", "features"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the fitted state as a one-row JSON table at ``path`` (any Hadoop URI)."""
+        """Store the fitted state as a one-row text table at a new ``path`` (any Hadoop URI)."""
         (spark.createDataFrame([(self.to_json(),)], "state string")
-         .coalesce(1).write.mode("overwrite").text(path))
+         .coalesce(1).write.mode("errorifexists").text(path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedEncoder":

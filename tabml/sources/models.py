@@ -23,7 +23,8 @@ STORED_MODEL_SCHEMA = "coefficients array<double>, intercept double, name string
 
 
 def save_classifier(model: LogisticRegressionModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Store a fitted classifier at a new path; an existing path is an error."""
+    model.write().save(path)
 
 
 def load_classifier(path: str) -> LogisticRegressionModel:
@@ -52,9 +53,9 @@ def register_model(spark: SparkSession, path: str, name: str, coefficients: list
 
 
 def store_models(models: DataFrame, path: str) -> None:
-    """Store every ``(name, version, coefficients, intercept)`` row in its own folder."""
+    """Store every ``(name, version, coefficients, intercept)`` row in its own folder under a new path."""
     (models.select("coefficients", "intercept", "name", "version")
-     .write.mode("overwrite").partitionBy("name", "version").parquet(path))
+     .write.mode("errorifexists").partitionBy("name", "version").parquet(path))
 
 
 def load_models(spark: SparkSession, path: str, name: str | None = None,

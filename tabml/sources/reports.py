@@ -18,8 +18,8 @@ REPORT_SCHEMA = "psi double"
 
 
 def write_report(df: DataFrame, path: str) -> None:
-    """Write the ``psi`` column of a (one-row) DataFrame as a JSON report."""
-    df.select(F.col("psi").cast("double").alias("psi")).coalesce(1).write.mode("overwrite").json(path)
+    """Write the ``psi`` column of a (one-row) DataFrame as a JSON report at a new path."""
+    df.select(F.col("psi").cast("double").alias("psi")).coalesce(1).write.mode("errorifexists").json(path)
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:

@@ -37,7 +37,9 @@ def test_daily_training_and_registry(spark, sf001):
     assert sorted((r.name, r.version) for r in reg) == [("churn_features", "1"), ("churn_log_reg", "1")]
     keys = {(r.kind, r.key) for r in read_run_log(spark, ws.run_log).collect()}
     assert {("metric", "auc"), ("metric", "pr"), ("param", "maxIter")} <= keys
-    jobs.training_job(spark, ws.train, ws.test, ws)
+    # A second training run in the same workspace registers the next version.
+    import uuid
+    jobs.training_job(spark, ws.train, ws.test, jobs.Workspace(ws.root, uuid.uuid4().hex))
     versions = read_registry(spark, ws.registry).where("name = 'churn_log_reg'").collect()
     assert sorted(r.version for r in versions) == ["1", "2"]
 
