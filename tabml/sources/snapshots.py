@@ -44,17 +44,24 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
-def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_extract_csv(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
     """Read a daily extract CSV with its header and inferred types.
 
     Leading and trailing spaces are kept, so a blank ``TotalCharges`` cell
     stays a one-space string and is dropped by cleaning rather than read as
-    a number.
+    a number. Inference costs a pass over the file; for large extracts whose
+    layout is known, pass ``schema`` (for example :func:`csv_schema`) instead.
     """
-    return (spark.read.option("header", True).option("inferSchema", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    reader = (spark.read.option("header", True)
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
+def csv_schema() -> str:
+    """The 21 extract columns with the types inference gives them."""
+    return ", ".join(f"{c} {CSV_TYPES.get(c, 'string')}" for c in CSV_COLUMNS)
 
 
 def extract_bounds(df: DataFrame, day_col: str = "extract_date") -> tuple[dt.date, dt.date]:

@@ -132,3 +132,16 @@ def test_named_coefficients_cover_every_slot(spark, sf001):
     width = jobs.feature_tables(spark, sf001).encoder.width
     assert sorted(r.slot for r in rows) == list(range(-1, width))
     assert all(r.name for r in rows)
+
+
+def test_extract_csv_with_known_schema(spark, sf001, tmp_dir):
+    from tabml.sources.snapshots import csv_schema, read_extract_csv
+    _, raw = extract_rows(spark, sf001)
+    csv_cols = [c for c in raw.columns if c not in ("extract_date", "loaded_at", "source_file")]
+    (raw.select(*csv_cols).coalesce(1).write.option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(f"{tmp_dir}/x"))
+    inferred = read_extract_csv(spark, f"{tmp_dir}/x")
+    given = read_extract_csv(spark, f"{tmp_dir}/x", csv_schema())
+    assert inferred.schema.simpleString() == given.schema.simpleString()
+    assert sorted(map(tuple, inferred.collect())) == sorted(map(tuple, given.collect()))
