@@ -100,3 +100,14 @@ def test_stream_location_for_file_and_folder(spark, sf001, tmp_dir):
     spark.read.parquet(table_path(sf001, "model_versions")).write.parquet(f"{tmp_dir}/t.parquet")
     folder, glob = stream_location(spark, f"{tmp_dir}/t.parquet")
     assert glob is None and folder == f"{tmp_dir}/t.parquet"
+
+
+def test_service_responses_match_expected_sql(spark, data_root):
+    from compare import diff, duck
+    from tabml.plans.oracles import sql
+    from tabml.plans.streams import production_scoring_service
+    for scale in ("sf0.01", "odd"):
+        d = f"{data_root}/{scale}"
+        got = production_scoring_service(spark, d).drop("scored_at")
+        problem = diff([tuple(r) for r in got.collect()], duck(d, sql("production_responses")))
+        assert problem is None, problem
