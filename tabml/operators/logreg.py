@@ -30,6 +30,7 @@ def fit_logistic(df: DataFrame, features: str = "features", label: str = "label"
 
 
 def coefficients(model: LogisticRegressionModel) -> tuple[list[float], float]:
+    """Weights (slot order) and intercept of a fitted model, as plain floats."""
     return [float(x) for x in model.coefficients.toArray()], float(model.intercept)
 
 
@@ -40,14 +41,17 @@ def margin(features: Column, coefs: Column, intercept: Column) -> Column:
 
 
 def literal_margin(features: Column, coefs: list[float], intercept: float) -> Column:
+    """Margin with a model held on the driver, its weights inlined as literals."""
     return margin(features, F.array(*[F.lit(float(c)) for c in coefs]), F.lit(float(intercept)))
 
 
 def probability(m: Column) -> Column:
+    """Logistic function of a margin: the churn probability."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
 
 
 def prediction(p: Column, threshold: float = 0.5) -> Column:
+    """Class 1.0 when the probability is strictly above the threshold, else 0.0."""
     return F.when(p > F.lit(threshold), F.lit(1.0)).otherwise(F.lit(0.0))
 
 

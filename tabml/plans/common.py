@@ -13,6 +13,7 @@ SNAPSHOTS = "customer_snapshots"
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored customer extracts, schema-checked."""
     return read_snapshots(spark, table_path(data_dir, SNAPSHOTS))
 
 

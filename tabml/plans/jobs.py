@@ -138,6 +138,7 @@ def build_feature_tables(raw: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
 
 
 def feature_tables(spark: SparkSession, data_dir: str, day=None) -> FeatureTables:
+    """Feature tables (still lazy) of extract ``day``, the latest by default."""
     _, raw = extract_rows(spark, data_dir, day)
     return build_feature_tables(raw)
 

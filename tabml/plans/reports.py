@@ -14,6 +14,7 @@ REPORTS = "drift_reports"
 
 
 def parsed_reports(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
+    """Every stored report with its psi and the retraining decision."""
     r = read_table(spark, data_dir, REPORTS)
     return r.select("report_path", "model_name", "written_at",
                     psi_from_body("body").alias("psi")).withColumn(

@@ -25,10 +25,12 @@ CURRENT_WEEK = ("2026-03-22", "2026-03-28")
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring-request log."""
     return read_table(spark, data_dir, REQUESTS)
 
 
 def versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model registry export, one row per registered version."""
     return read_table(spark, data_dir, VERSIONS)
 
 
@@ -38,6 +40,7 @@ def latest_production_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with its resolved production model and status."""
     return validate_requests(requests(spark, data_dir), latest_production(versions(spark, data_dir)))
 
 

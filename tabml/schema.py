@@ -45,6 +45,7 @@ class FeatureSpec:
     renamed: dict = field(default_factory=lambda: {"TotalCharges": TOTAL_CHARGES})
 
     def ordinal_columns(self, schema: StructType) -> tuple[str, ...]:
+        """Ordinal feature columns: listed ones, else every unassigned column in schema order."""
         if self.ordinal is not None:
             return tuple(self.ordinal)
         taken = {self.id_col, self.label, *self.numeric, *self.one_hot, *self.load,
@@ -52,6 +53,7 @@ class FeatureSpec:
         return tuple(f.name for f in schema.fields if f.name not in taken)
 
     def categorical_columns(self, schema: StructType) -> tuple[str, ...]:
+        """One-hot columns, then ordinal columns."""
         return tuple(self.one_hot) + self.ordinal_columns(schema)
 
     def numeric_sources(self) -> tuple[str, ...]:
@@ -63,6 +65,7 @@ class FeatureSpec:
         return tuple(self.one_hot) + self.ordinal_columns(schema) + tuple(self.numeric)
 
     def role(self, name: str, schema: StructType) -> str:
+        """Role of one column: id, label, numeric, one_hot, load, ordinal or unused."""
         if name == self.id_col:
             return "id"
         if name == self.label:

@@ -21,6 +21,7 @@ def metrics_rows(df: DataFrame, run_id: str, columns: list[str], kind: str = "me
 
 
 def param_rows(spark: SparkSession, run_id: str, params: dict) -> DataFrame:
+    """Run-log rows for fit parameters; numbers also go in ``value``."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = []
     for k, v in sorted(params.items()):
@@ -36,4 +37,5 @@ def append_run_log(rows: DataFrame, path: str) -> None:
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
+    """The run log with its fixed schema."""
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(path)

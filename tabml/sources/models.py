@@ -28,6 +28,7 @@ def save_classifier(model: LogisticRegressionModel, path: str) -> None:
 
 
 def load_classifier(path: str) -> LogisticRegressionModel:
+    """Load a classifier stored by :func:`save_classifier`."""
     return LogisticRegressionModel.load(path)
 
 
