@@ -1,10 +1,14 @@
 """Request counts over five-minute event-time windows, as streams.
 
-Aggregates run in update mode: every micro-batch writes the windows it
-changed into its own folder, and the current value of a window is the one
-from the last batch that touched it. State lives in the checkpoint, so a
-restart continues the counts instead of starting over or counting twice.
-Windows start at multiples of five minutes from midnight UTC.
+Two output modes. ``update`` (the default): every micro-batch writes the
+windows it changed into its own folder, and the current value of a window
+is the one from the last batch that touched it, so the final result also
+holds windows that are still open when the input ends. ``append``: a window
+is written exactly once, when the watermark passes its end, which is what a
+downstream consumer that must not see revisions wants. Either way state
+lives in the checkpoint, so a restart continues the counts instead of
+starting over or counting twice. Windows start at multiples of five minutes
+from midnight UTC.
 """
 
 from __future__ import annotations
@@ -41,10 +45,12 @@ def send_time_counts(stream: DataFrame, watermark: str = "1 hour") -> DataFrame:
 
 def start_windowed(spark: SparkSession, source: str, build, sink: str, checkpoint: str,
                    max_files_per_trigger: int = 1, available_now: bool = True,
-                   file_glob: str | None = None) -> StreamingQuery:
+                   file_glob: str | None = None, output_mode: str = "update") -> StreamingQuery:
     """Run a windowed aggregate of the request stream into per-batch folders."""
+    if output_mode not in ("update", "append"):
+        raise ValueError("output_mode must be 'update' or 'append'")
     agg = build(request_stream(spark, source, max_files_per_trigger, file_glob))
-    writer = (agg.writeStream.outputMode("update")
+    writer = (agg.writeStream.outputMode(output_mode)
               .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id))
               .option("checkpointLocation", checkpoint))
     if available_now:

@@ -111,3 +111,25 @@ def test_service_responses_match_expected_sql(spark, data_root):
         got = production_scoring_service(spark, d).drop("scored_at")
         problem = diff([tuple(r) for r in got.collect()], duck(d, sql("production_responses")))
         assert problem is None, problem
+
+
+def test_append_mode_emits_each_complete_window_once(spark, sf001, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    for lo, hi in ((1, 8), (8, 15), (15, 22), (22, 32)):
+        _land(spark, sf001, landing, lo, hi)
+    q = windows.start_windowed(spark, landing, lambda s: windows.request_rate(s, "0 seconds"),
+                               f"{tmp_dir}/sink", f"{tmp_dir}/ckpt", output_mode="append")
+    q.awaitTermination()
+    emitted = read_batches(spark, f"{tmp_dir}/sink")
+    keys = emitted.groupBy("window_start", "client_id").count()
+    assert keys.where("count > 1").count() == 0
+    reqs = spark.read.parquet(table_path(sf001, "score_requests"))
+    rows = F.when(F.col("features").isNull(), 0).otherwise(F.size("features"))
+    want = (reqs.groupBy(F.window("received_at", "5 minutes").start.alias("window_start"), "client_id")
+            .agg(F.count(F.lit(1)).alias("n_requests"), F.sum(rows).cast("long").alias("n_rows")))
+    cols = ["window_start", "client_id", "n_requests", "n_rows"]
+    got = _rows(emitted.select(*cols))
+    # Every emitted window is complete and right; only windows the watermark
+    # has not passed yet (the last ones) are still held back.
+    assert set(got) <= set(_rows(want.select(*cols)))
+    assert 0 < len(got) < want.count()
