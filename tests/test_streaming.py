@@ -133,3 +133,17 @@ def test_append_mode_emits_each_complete_window_once(spark, sf001, tmp_dir):
     # has not passed yet (the last ones) are still held back.
     assert set(got) <= set(_rows(want.select(*cols)))
     assert 0 < len(got) < want.count()
+
+
+def test_refresh_picks_up_a_promotion(spark, sf001, tmp_dir):
+    from tabml.sources.models import promote_version
+    registry = f"{tmp_dir}/registry"
+    spark.read.parquet(table_path(sf001, "model_versions")).write.parquet(registry)
+    models = ProductionModels(spark, registry)
+    assert models.refresh()
+    before = {r[0]: r[1] for r in models.rows}
+    new_version = promote_version(spark, registry, "churn_log_reg", "11")
+    assert models.refresh()
+    after = {r[0]: r[1] for r in models.rows}
+    assert after["churn_log_reg"] == new_version != before["churn_log_reg"]
+    assert after["churn_log_reg_eu"] == before["churn_log_reg_eu"]
