@@ -336,9 +336,14 @@ def _fit_cell_model(rows: DataFrame):
     levels = [r["value"] for r in idx.orderBy("idx").limit(MAX_CELLS + 1).collect()]
     if len(levels) > MAX_CELLS:
         raise ValueError(f"more than {MAX_CELLS} cells; Contract looks id-like")
+    if len(levels) == 1:
+        # Intercept only: the maximum-likelihood probability is the churn rate itself.
+        rate = cells.agg(F.avg("label")).first()[0]
+        return [(levels[0], round(float(rate), 6))]
+    if not levels:
+        return []
     # One level per (contract, tenure band) pair: a handful of rows.
-    onehot = F.array(*[F.when(F.col("cell") == F.lit(v), 1.0).otherwise(0.0) for v in levels[:-1]]) \
-        if len(levels) > 1 else F.array().cast("array<double>")
+    onehot = F.array(*[F.when(F.col("cell") == F.lit(v), 1.0).otherwise(0.0) for v in levels[:-1]])
     model = fit_logistic(cells.withColumn("features", onehot), max_iter=100, tol=1e-12)
     coefs, intercept = coefficients(model)
     rows_out = []

@@ -57,3 +57,14 @@ def test_margin_expression_matches_model(spark):
         df.select(F.col("label"), __import__("pyspark.ml.functions", fromlist=["x"]).array_to_vector(
             "features").alias("features"))).collect()]
     assert np.allclose(got, raw, atol=1e-12)
+
+
+def test_cell_model_with_one_cell(spark):
+    from tabml.plans.customers import _fit_cell_model
+    rows = spark.createDataFrame([("a", 1.0), ("a", 0.0), ("a", 0.0), ("a", 0.0)],
+                                 "cell string, label double")
+    assert _fit_cell_model(rows) == [("a", 0.25)]
+    rows = spark.createDataFrame([("a", 1.0), ("b", 0.0), ("b", 1.0), ("a", 1.0)],
+                                 "cell string, label double")
+    got = dict(_fit_cell_model(rows))
+    assert abs(got["a"] - 1.0) < 1e-4 and abs(got["b"] - 0.5) < 1e-4
