@@ -3,6 +3,8 @@
     spark-submit -m tabml.cli features INPUT_CSV TRAIN TEST [--transform PATH]
     spark-submit -m tabml.cli train TRAIN TEST [--workspace DIR]
     spark-submit -m tabml.cli ingest LANDING ROWS QUARANTINE
+    spark-submit -m tabml.cli drift DATA_DIR [--workspace DIR]
+    spark-submit -m tabml.cli gate DATA_DIR [--threshold 0.2]
 
 The session comes from spark-submit's configuration; the jobs never create
 a second one or change its settings.
@@ -34,6 +36,13 @@ def main(argv: list[str] | None = None) -> int:
     i.add_argument("landing")
     i.add_argument("rows")
     i.add_argument("quarantine")
+    d = sub.add_parser("drift", help="largest per-slot PSI, latest extract against the earliest")
+    d.add_argument("data_dir")
+    d.add_argument("--workspace", help="folder for the report and run log "
+                                      "(default: a new folder under spark.checkpoint.dir)")
+    g = sub.add_parser("gate", help="drift check, then the training workflow only above the threshold")
+    g.add_argument("data_dir")
+    g.add_argument("--threshold", type=float, default=0.2)
     args = p.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tabml-{args.command}").getOrCreate()
@@ -47,6 +56,14 @@ def main(argv: list[str] | None = None) -> int:
               else jobs.Workspace.create(spark))
         summary = jobs.training_job(spark, args.train, args.test, ws)
         print(json.dumps(summary, default=str))
+    elif args.command == "drift":
+        import uuid
+        ws = (jobs.Workspace(args.workspace, uuid.uuid4().hex) if args.workspace
+              else jobs.Workspace.create(spark))
+        print(json.dumps(jobs.drift_check(spark, args.data_dir, ws), default=str))
+    elif args.command == "gate":
+        row = jobs.drift_gated_retrain(spark, args.data_dir, args.threshold).first()
+        print(json.dumps(row.asDict(), default=str))
     else:
         from tabml.sources.uploads import ingest_uploads
         ingest_uploads(spark, args.landing, args.rows, args.quarantine)

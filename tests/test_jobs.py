@@ -145,3 +145,14 @@ def test_extract_csv_with_known_schema(spark, sf001, tmp_dir):
     given = read_extract_csv(spark, f"{tmp_dir}/x", csv_schema())
     assert inferred.schema.simpleString() == given.schema.simpleString()
     assert sorted(map(tuple, inferred.collect())) == sorted(map(tuple, given.collect()))
+
+
+def test_command_line_drift_and_gate(spark, sf001, tmp_dir, capsys):
+    import json
+    from tabml import cli
+    assert cli.main(["drift", sf001, "--workspace", f"{tmp_dir}/ws"]) == 0
+    report = spark.read.schema("psi double").json(f"{tmp_dir}/ws/runs/*/drift_report").first()
+    assert cli.main(["gate", sf001, "--threshold", "1e9"]) == 0
+    lines = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert abs(lines[0]["psi"] - report.psi) < 1e-12
+    assert lines[1]["retrain"] is False and lines[1]["trained"] is False
