@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tabml.llm.repeats import Units, Windows, rewrite_repeats
-from tabml.llm.text import BYTE_CODES
+from tabml.llm.text import BYTE_CODES, mix64, window_hashes
 
 #: Bytes that are sorted before tries take over.
 SHALLOW = 16
@@ -27,20 +27,17 @@ def read_bytes(flat: np.ndarray, offsets: np.ndarray) -> Units:
 
 
 def refine(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Split groups by a value: one pass of a multikey sort."""
-    order = np.lexsort((values, groups))
-    new = np.append(True, (groups[order][1:] != groups[order][:-1]) | (values[order][1:] != values[order][:-1]))[: len(order)]
-    out = np.empty(len(groups), np.int64)
-    out[order] = np.cumsum(new) - 1
-    return out
+    """Split groups by a value: one pass of a multikey sort. The order of the parts is of no use here, so it is free."""
+    return np.unique(mix64(mix64(groups.astype(np.uint64)) ^ values), return_inverse=True)[1]
 
 
-def blind_tries(codes: np.ndarray, starts: np.ndarray, length: int, depth: int, groups: np.ndarray) -> np.ndarray:
+def blind_tries(codes: np.ndarray, eights: np.ndarray, starts: np.ndarray, length: int, depth: int, groups: np.ndarray) -> np.ndarray:
     """Groups of suffixes that agree in all ``length`` units, given groups that agree in the first ``depth``.
 
     Each round compares a group's suffixes with its first one. Those that agree
     throughout form a leaf; the others leave the path at a branching place and
-    go on as one group for each place and unit found there.
+    go on as one group for each place and unit found there. ``eights`` stands
+    for eight units at once, which finds the place faster.
     """
     out, leaves = np.empty(len(groups), np.int64), 0
     active = np.arange(len(groups))
@@ -49,12 +46,17 @@ def blind_tries(codes: np.ndarray, starts: np.ndarray, length: int, depth: int,
         leader, own = starts[active[first]][group], starts[active]
         branch = np.full(len(active), length)
         open_ = np.flatnonzero(leader != own)
-        for k in range(depth, length):
-            if not len(open_):
-                break
-            parts = codes[leader[open_] + k] != codes[own[open_] + k]
-            branch[open_[parts]] = k
+        for k in [*range(depth, length - 8, 8), max(0, length - 8)] if length >= 8 else []:
+            parts = eights[leader[open_] + k] != eights[own[open_] + k]
+            branch[open_[parts]] = -k - 1
             open_ = open_[~parts]
+        near = np.flatnonzero(branch < 0) if length >= 8 else open_
+        place = -branch[near] - 1 if length >= 8 else np.zeros(len(near), np.int64)
+        while len(near):
+            parts = codes[leader[near] + place] != codes[own[near] + place]
+            branch[near[parts]] = place[parts]
+            near, place = near[~parts], place[~parts] + 1
+            near, place = near[place < length], place[place < length]
         same = branch == length
         out[active[same]] = leaves + group[same]
         leaves += len(first)
@@ -66,12 +68,10 @@ def blind_tries(codes: np.ndarray, starts: np.ndarray, length: int, depth: int,
 def deep_shallow_groups(codes: np.ndarray, starts: np.ndarray, length: int, groups: np.ndarray) -> np.ndarray:
     """Which suffixes share their first ``length`` bytes: shallow multikey passes, then blind tries."""
     depth = min(SHALLOW, length // 8 * 8)
-    powers = np.zeros(len(codes), np.uint64)
-    for k in range(8):  # eight bytes as one number that keeps their order apart
-        powers[: len(codes) - k] = powers[: len(codes) - k] * np.uint64(0x100000001B3) + codes[k:]
+    eights = np.concatenate([window_hashes(codes, 8), codes[:7]])
     for k in range(0, depth, 8):
-        groups = refine(groups, powers[starts + k])
-    return blind_tries(codes, starts, length, depth, groups)
+        groups = refine(groups, eights[starts + k])
+    return blind_tries(codes, eights, starts, length, depth, groups)
 
 
 def cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabml.llm.components import connected_components
-from tabml.llm.repeats import (PACKED, as_table, by_document_bucket, document_bucket, key_bucket, keys_by_bucket, pack,
-                               shared_keys, unpack)
+from tabml.llm.repeats import (KEY_BITS, PACKED, as_table, by_document_bucket, document_bucket, documents_of, key_bucket,
+                               keys_by_bucket, pack, shared_keys, unpack)
 from tabml.llm.text import ASCII_LOWER, chunks, mix64, window_hashes, word_bounds, word_hashes
 from tabml.session import ensure_checkpoint_dir
 
@@ -68,7 +68,7 @@ def prefixes(hashes: np.ndarray, begins: np.ndarray, frequent: np.ndarray, perce
     order = np.lexsort((mix64(hashes), known, text))
     place = np.arange(len(hashes)) - begins[text]
     keep = place < (sizes - -(-sizes * percent // 100) + 1)[text]
-    return hashes[order][keep], text[keep]
+    return hashes[order][keep] & KEY_BITS, text[keep]
 
 
 def sketch(hashes: np.ndarray) -> bytes:
@@ -208,10 +208,11 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
         """Shared keys by bucket, and each document's size and sketch where its keys go. Equal sets link at once."""
         keys, owners = unpack(pairs, "keys", "docs")
         wanted = np.unique(mix64(keys ^ mix64(owners.astype(np.uint64))))
-        ids, found, first_of, links = np.asarray(documents.column(1), np.int64), [], {}, []
+        ids, _, values = documents_of(documents)
+        found, first_of, links = [], {}, []
         sizes, sketches = {}, {}
         order = np.argsort(ids, kind="stable")
-        for first, _, flat, offsets in chunks(documents.column(2).combine_chunks().take(pa.array(order))):
+        for first, _, flat, offsets in chunks(values.take(pa.array(order))):
             own = ids[order[first : first + len(offsets) - 1]]
             hashes, begins = shingle_sets(flat, offsets, size)
             keys, text = prefixes(hashes, begins, frequent.value, percent)

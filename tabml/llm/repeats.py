@@ -23,8 +23,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +34,9 @@ PACKED = "bucket int, keys binary, docs binary, starts binary, ends binary, text
 NAMES = ["bucket", "keys", "docs", "starts", "ends", "texts"]
 TYPES = {"keys": np.uint64, "docs": np.int64, "starts": np.int32, "ends": np.int32, "texts": np.uint8}
 
+#: The part of a hash that serves as a key. Two keys that meet by chance cost a comparison, never a wrong result.
+KEY_BITS = np.uint64(0xFFFFFFFFFF000000)
+
 #: Units of a run of texts: their hashes, their first and end bytes, and each text's first unit (and the count).
 Units = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 #: Given units, window starts, window length and groups that windows can only be equal within, a group for each
@@ -75,38 +78,58 @@ def stretches(codes: np.ndarray, firsts: np.ndarray, windows: Windows) -> tuple[
     last = whole.copy()
     last[:-1] &= new[1:] | ~whole[1:]
     begin = np.flatnonzero(new)
-    return least[begin], text[begin], begin, np.flatnonzero(last) + windows.length
+    return least[begin] & KEY_BITS, text[begin], begin, np.flatnonzero(last) + windows.length
 
 
 def pack(buckets: np.ndarray, count: int, **arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row for each bucket that occurs, with the arrays' values that go there.
 
     ``texts``, if given, holds the bytes of all entries end to end; their lengths are those from start to end.
+    It is compressed, since it makes up most of what is shuffled.
     """
     if not len(buckets):
         return
     texts = arrays.pop("texts", None)
+    arrays = {k: v.astype(TYPES[k]) for k, v in arrays.items()}
     order = np.argsort(buckets, kind="stable")
     edges = np.searchsorted(buckets[order], np.arange(count + 1))
-    arrays = {k: v[order].astype(TYPES[k]) for k, v in arrays.items()}
-    if texts is not None:
-        lengths = (arrays["ends"] - arrays["starts"]).astype(np.int64)
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        unordered = np.empty(len(order), np.int64)
-        unordered[order] = lengths
-        source = (np.cumsum(unordered) - unordered)[order]
-        texts = texts[np.arange(before[-1]) + np.repeat(source - before[:-1], lengths)]
     filled = [b for b in range(count) if edges[b] < edges[b + 1]]
-    columns = {k: [v[edges[b] : edges[b + 1]].tobytes() for b in filled] for k, v in arrays.items()}
+    columns = {k: [by_byte(v[order[edges[b] : edges[b + 1]]]) for b in filled] for k, v in arrays.items()}
     if texts is not None:
-        columns["texts"] = [texts[before[edges[b]] : before[edges[b + 1]]].tobytes() for b in filled]
+        lengths = arrays["ends"].astype(np.int64) - arrays["starts"]
+        source, compress = np.cumsum(lengths) - lengths, zstandard.ZstdCompressor(level=1).compress
+        columns["texts"] = [compress(gather(texts, source[rows], lengths[rows]).tobytes())
+                            for rows in (order[edges[b] : edges[b + 1]] for b in filled)]
     yield pa.RecordBatch.from_arrays(
         [pa.array(filled, pa.int32()), *(pa.array(columns.get(k, [b""] * len(filled)), pa.binary()) for k in NAMES[1:])], names=NAMES)
 
 
+def by_byte(values: np.ndarray) -> bytes:
+    """All values' first bytes, then their second ones and so on: what they have in common compresses well that way."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def from_bytes(data: bytes, kind: type) -> np.ndarray:
+    """The values that ``by_byte`` took apart."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Pieces of a flat array end to end."""
+    return flat[np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)]
+
+
 def unpack(table: pa.Table, *names: str) -> list[np.ndarray]:
     """The named arrays of all rows end to end."""
-    return [np.frombuffer(b"".join(table.column(n).to_pylist()), TYPES[n]) for n in names]
+    expand = zstandard.ZstdDecompressor().decompress
+    out = []
+    for name in names:
+        values = table.column(name).to_pylist()
+        if name == "texts":
+            out.append(np.frombuffer(b"".join(expand(v) for v in values if v), np.uint8))
+        else:
+            out.append(np.concatenate([np.zeros(0, TYPES[name]), *(from_bytes(v, TYPES[name]) for v in values if v)]))
+    return out
 
 
 def as_table(batches: Iterator[pa.RecordBatch]) -> pa.Table:
@@ -117,7 +140,7 @@ def as_table(batches: Iterator[pa.RecordBatch]) -> pa.Table:
 
 def key_bucket(keys: np.ndarray, count: int) -> np.ndarray:
     """The bucket where all documents with a key meet."""
-    return (keys >> np.uint64(20)).astype(np.int64) % count
+    return (keys >> np.uint64(24)).astype(np.int64) % count
 
 
 def document_bucket(docs: np.ndarray, count: int) -> np.ndarray:
@@ -182,16 +205,15 @@ def _stretches_by_gram(texts: DataFrame, shared: DataFrame, windows: Windows, co
     def run(documents: pa.Table, pairs: pa.Table) -> pa.Table:
         keys, docs = unpack(pairs, "keys", "docs")
         wanted, found = np.unique(mix64(keys ^ mix64(docs.astype(np.uint64)))), []
-        ids = np.asarray(documents.column(1), np.int64)
-        for first, _, flat, offsets in chunks(documents.column(2)) if len(wanted) else []:
+        ids, _, values = documents_of(documents)
+        for first, _, flat, offsets in chunks(values) if len(wanted) else []:
             codes, starts, ends, firsts = windows.read(flat, offsets)
             keys, text, begin, end = stretches(codes, firsts, windows)
             pair = mix64(keys ^ mix64(ids[first + text].astype(np.uint64)))
             hit = wanted[np.minimum(np.searchsorted(wanted, pair), len(wanted) - 1)] == pair
             keys, text, begin, end = keys[hit], text[hit], starts[begin[hit]].astype(np.int64), ends[end[hit] - 1].astype(np.int64)
-            lengths = end - begin
-            bytes_ = flat[np.arange(lengths.sum()) + np.repeat(begin - (np.cumsum(lengths) - lengths), lengths)]
-            found.append((keys, ids[first + text], begin - offsets[text], end - offsets[text], word_hashes(flat, begin, end), bytes_))
+            found.append((keys, ids[first + text], begin - offsets[text], end - offsets[text], word_hashes(flat, begin, end),
+                          gather(flat, begin, end - begin)))
         if not found:
             return as_table(iter(()))
         keys, docs, begin, end, content, bytes_ = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -210,13 +232,24 @@ def _stretches_by_gram(texts: DataFrame, shared: DataFrame, windows: Windows, co
 
 
 def by_document_bucket(texts: DataFrame, count: int) -> DataFrame:
-    """``texts`` with the ``document_bucket`` of its first column in front; rows without a key share one."""
+    """Keys and texts of all documents, packed by the documents' bucket; ``keys`` marks those without a key."""
+
+    def run(batches):
+        for batch in batches:
+            ids, unkeyed = np.asarray(batch.column(0).fill_null(0), np.int64), np.asarray(batch.column(0).is_null())
+            for first, end, flat, offsets in chunks(batch.column(1), 1 << 22):
+                own = ids[first:end]
+                yield from pack(document_bucket(own, count), count, keys=unkeyed[first:end], docs=own,
+                                starts=np.zeros(len(own)), ends=np.diff(offsets), texts=flat)
+
+    return texts.mapInArrow(run, PACKED)
 
-    @F.pandas_udf("int")
-    def bucket(ids):
-        return pd.Series(document_bucket(ids.to_numpy(np.int64), count))
 
-    return texts.select(bucket(F.coalesce(texts.columns[0], F.lit(0))).alias("bucket"), *texts.columns)
+def documents_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The documents of a bucket: ids, which of them have none, and texts as bytes."""
+    unkeyed, docs, lengths, flat = unpack(table, "keys", "docs", "ends", "texts")
+    offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    return docs, unkeyed > 0, pa.Array.from_buffers(pa.large_binary(), len(docs), [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
 
 
 def _repeated_ranges(found: DataFrame, windows: Windows, count: int) -> DataFrame:
@@ -229,7 +262,9 @@ def _repeated_ranges(found: DataFrame, windows: Windows, count: int) -> DataFram
         lengths = ends.astype(np.int64) - starts
         offsets = np.concatenate([[0], np.cumsum(lengths)])
         order = np.argsort(keys, kind="stable")
-        edges = np.append(np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])), len(keys)) if len(keys) else [0]
+        new = np.append(True, keys[order][1:] != keys[order][:-1])[: len(keys)]
+        order = order[~new | np.append(~new[1:], False)[: len(keys)]]  # a gram that stands alone here repeats nothing
+        edges = np.append(np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])), len(order)) if len(order) else [0]
         sizes = np.cumsum(lengths[order])
         k = 0
         while k < len(edges) - 1:  # as many grams at a time as make up about a megabyte
@@ -239,7 +274,7 @@ def _repeated_ranges(found: DataFrame, windows: Windows, count: int) -> DataFram
             k = end
             part = lengths[rows]
             own = np.concatenate([[0], np.cumsum(part)])
-            some = flat[np.arange(own[-1]) + np.repeat(offsets[rows] - own[:-1], part)]
+            some = gather(flat, offsets[rows], part)
             codes, first_bytes, end_bytes, firsts = windows.read(some, own)
             counts = np.diff(firsts) - windows.length + 1
             entry = np.repeat(np.arange(len(rows)), counts)
@@ -297,9 +332,10 @@ def rewrite_repeats(docs: DataFrame, text: str, key: str, windows: Windows, fiel
         order = np.argsort(ids, kind="stable")
         ids, starts, ends = ids[order], starts[order], ends[order]
         rows = []
-        for doc, value in zip(documents.column(1).to_pylist(), documents.column(2).cast(pa.large_binary()), strict=True):
-            a, b = np.searchsorted(ids, [doc, doc + 1]) if doc is not None else (0, 0)
-            rows.append((doc, *rewrite(value.as_py() or b"", *merged_ranges(starts[a:b], ends[a:b]))))
+        docs, unkeyed, values = documents_of(documents)
+        for doc, alone, value in zip(docs.tolist(), unkeyed.tolist(), values, strict=True):
+            a, b = (0, 0) if alone else np.searchsorted(ids, [doc, doc + 1])
+            rows.append((None if alone else doc, *rewrite(value.as_py(), *merged_ranges(starts[a:b], ends[a:b]))))
         columns = zip(*rows, strict=True) if rows else [[] for _ in names]
         return pa.table([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names=names)
 
