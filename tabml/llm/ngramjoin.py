@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tabml.llm.components import connected_components
 from tabml.llm.repeats import (KEY_BITS, PACKED, as_table, by_document_bucket, document_bucket, documents_of, key_bucket,
                                keys_by_bucket, pack, shared_keys, unpack)
-from tabml.llm.text import ASCII_LOWER, chunks, mix64, window_hashes, word_bounds, word_hashes
+from tabml.llm.text import ASCII_LOWER, chunks, contained, mix64, window_hashes, word_bounds, word_hashes
 from tabml.session import ensure_checkpoint_dir
 
 
@@ -64,7 +64,7 @@ def prefixes(hashes: np.ndarray, begins: np.ndarray, frequent: np.ndarray, perce
     """The n-grams of each text that a similar one must share at least one of, and their texts."""
     sizes = np.diff(begins)
     text = np.repeat(np.arange(len(sizes)), sizes)
-    known = np.isin(hashes, frequent) if len(frequent) else np.zeros(len(hashes), bool)
+    known = contained(hashes, frequent)
     order = np.lexsort((mix64(hashes), known, text))
     place = np.arange(len(hashes)) - begins[text]
     keep = place < (sizes - -(-sizes * percent // 100) + 1)[text]
@@ -107,11 +107,16 @@ class Parts:
         return a != b
 
 
-def likely_links(keys: np.ndarray, docs: np.ndarray, sets: dict[int, tuple[int, int, int]], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all documents with a common key whose sketches do not rule out their similarity."""
+def likely_links(keys: np.ndarray, docs: np.ndarray, sets: dict[int, tuple[int, int, int]], least: dict[int, int],
+                 percent: int) -> list[tuple[int, int]]:
+    """Links that connect all documents with a common key whose sketches do not rule out their similarity.
+
+    ``least`` is each document's smallest key. Two documents with the same one
+    meet under it, so only there is their link reported.
+    """
     order = np.lexsort((docs, keys))
     parts, links, seen = Parts(), [], set()
-    for _, rows in groupby(zip(keys[order].tolist(), docs[order].tolist(), strict=True), key=lambda r: r[0]):
+    for key, rows in groupby(zip(keys[order].tolist(), docs[order].tolist(), strict=True), key=lambda r: r[0]):
         members = tuple(doc for _, doc in rows)
         if len(members) < 2 or members in seen:
             continue
@@ -119,7 +124,8 @@ def likely_links(keys: np.ndarray, docs: np.ndarray, sets: dict[int, tuple[int,
         for doc in members[1:]:
             if parts.root(doc) != parts.root(members[0]) and may_be_similar(sets[doc], sets[members[0]], percent):
                 parts.link(doc, members[0])
-                links.append((doc, members[0]))
+                if least[doc] == key or least[doc] != least[members[0]]:
+                    links.append((doc, members[0]))
         apart = [d for d in members if parts.root(d) != parts.root(members[0])]
         by_size = sorted(members, key=lambda d: sets[d][0])
         sizes = np.array([sets[d][0] for d in by_size])
@@ -128,7 +134,8 @@ def likely_links(keys: np.ndarray, docs: np.ndarray, sets: dict[int, tuple[int,
             for other in by_size[np.searchsorted(sizes * 100, n * percent) : np.searchsorted(sizes * percent, n * 100, "right")]:
                 if parts.root(doc) != parts.root(other) and may_be_similar(sets[doc], sets[other], percent):
                     parts.link(doc, other)
-                    links.append((doc, other))
+                    if least[doc] == key or least[doc] != least[other]:
+                        links.append((doc, other))
     return links
 
 
@@ -217,7 +224,7 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
             hashes, begins = shingle_sets(flat, offsets, size)
             keys, text = prefixes(hashes, begins, frequent.value, percent)
             pair = mix64(keys ^ mix64(own[text].astype(np.uint64)))
-            hit = np.isin(pair, wanted)
+            hit, described = contained(pair, wanted), np.zeros(len(own), bool)
             for k in np.unique(text[hit]).tolist():
                 grams = hashes[begins[k] : begins[k + 1]]
                 content = (len(grams), int(np.bitwise_xor.reduce(mix64(grams))), int(grams.sum()))
@@ -225,17 +232,20 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
                 if (same := first_of.setdefault(content, doc)) != doc:
                     links.append((doc, same))
                 else:
-                    sizes[doc], sketches[doc] = len(grams), sketch(grams)
-            chosen = hit & np.isin(own[text], np.fromiter(sizes, np.int64, len(sizes)))
+                    sizes[doc], sketches[doc], described[k] = len(grams), sketch(grams), True
+            chosen = hit & described[text]
             found.append((keys[chosen], own[text][chosen]))
         rows = []
         if found:
             keys, owners = (np.concatenate(x) for x in zip(*found, strict=True))
             rows += pack(key_bucket(keys, count), count, keys=keys, docs=owners)
             places = np.unique(np.stack([key_bucket(keys, count), owners], 1), axis=0)
+            order = np.lexsort((keys, owners))
+            known, at = np.unique(owners[order], return_index=True)
+            least = keys[order][at][np.searchsorted(known, places[:, 1])]
             n = np.array([sizes[d] for d in places[:, 1].tolist()], np.int64)
             flat = [sketches[d] for d in places[:, 1].tolist()]
-            rows += pack(places[:, 0], count, docs=places[:, 1], starts=n, ends=n + [len(s) for s in flat],
+            rows += pack(places[:, 0], count, keys=least, docs=places[:, 1], starts=n, ends=n + [len(s) for s in flat],
                          texts=np.frombuffer(b"".join(flat), np.uint8))
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         rows += pack(document_bucket(a, count), count, keys=b.astype(np.uint64), docs=a, starts=np.zeros(len(a)))  # settled links
@@ -247,13 +257,13 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
         described = pa.compute.greater(pa.compute.binary_length(table.column("texts")), 0)
         settled = pa.compute.and_not(settled, described)
         b, a = unpack(table.filter(settled), "keys", "docs")
-        members, n, ends, flat = unpack(table.filter(described), "docs", "starts", "ends", "texts")
+        least, members, n, ends, flat = unpack(table.filter(described), "keys", "docs", "starts", "ends", "texts")
         edges = np.concatenate([[0], np.cumsum(ends - n)]).tolist()
         flat = flat.tobytes()
         sets = {d: (int(k), 8 * (y - x), int.from_bytes(flat[x:y], "little"))
                 for d, k, x, y in zip(members.tolist(), n, edges[:-1], edges[1:], strict=True)}
         keys, owners = unpack(table.filter(pa.compute.invert(pa.compute.or_(settled, described))), "keys", "docs")
-        likely = np.array(likely_links(keys, owners, sets, percent), np.int64).reshape(-1, 2)
+        likely = np.array(likely_links(keys, owners, sets, dict(zip(members.tolist(), least.tolist(), strict=True)), percent), np.int64).reshape(-1, 2)
         return pa.table({"a": np.concatenate([a, likely[:, 0]]), "b": np.concatenate([b.astype(np.int64), likely[:, 1]]),
                          "sure": np.arange(len(a) + len(likely)) < len(a)})
 

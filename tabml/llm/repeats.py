@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabml.llm.text import chunks, mix64, window_hashes, word_hashes
+from tabml.llm.text import chunks, contained, mix64, window_hashes, word_hashes
 
 PACKED = "bucket int, keys binary, docs binary, starts binary, ends binary, texts binary"
 NAMES = ["bucket", "keys", "docs", "starts", "ends", "texts"]
@@ -210,7 +210,7 @@ def _stretches_by_gram(texts: DataFrame, shared: DataFrame, windows: Windows, co
             codes, starts, ends, firsts = windows.read(flat, offsets)
             keys, text, begin, end = stretches(codes, firsts, windows)
             pair = mix64(keys ^ mix64(ids[first + text].astype(np.uint64)))
-            hit = wanted[np.minimum(np.searchsorted(wanted, pair), len(wanted) - 1)] == pair
+            hit = contained(pair, wanted)
             keys, text, begin, end = keys[hit], text[hit], starts[begin[hit]].astype(np.int64), ends[end[hit] - 1].astype(np.int64)
             found.append((keys, ids[first + text], begin - offsets[text], end - offsets[text], word_hashes(flat, begin, end),
                           gather(flat, begin, end - begin)))

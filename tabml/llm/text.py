@@ -102,3 +102,10 @@ def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
         n = len(power) - span
         power = power[:n] * np.uint64(pow(MULTIPLIER, span, 1 << 64)) + power[span : span + n]
         span *= 2
+
+
+def contained(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are among ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
