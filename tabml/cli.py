@@ -1,12 +1,13 @@
-"""Command line for the daily jobs, for use with spark-submit.
+"""Command line for the daily jobs: ``python -m tabml.cli`` or the file itself with spark-submit.
 
-    spark-submit -m tabml.cli features INPUT_CSV TRAIN TEST [--transform PATH]
-    spark-submit -m tabml.cli train TRAIN TEST [--workspace DIR]
-    spark-submit -m tabml.cli ingest LANDING ROWS QUARANTINE
-    spark-submit -m tabml.cli drift DATA_DIR [--workspace DIR]
-    spark-submit -m tabml.cli gate DATA_DIR [--threshold 0.2]
+    python -m tabml.cli features INPUT_CSV TRAIN TEST [--transform PATH]
+    python -m tabml.cli train TRAIN TEST [--workspace DIR]
+    python -m tabml.cli ingest LANDING ROWS QUARANTINE
+    python -m tabml.cli drift DATA_DIR [--workspace DIR]
+    python -m tabml.cli gate DATA_DIR [--threshold 0.2]
 
-The session comes from spark-submit's configuration; the jobs never create
+On a cluster: ``spark-submit --py-files tabml.zip tabml/cli.py COMMAND ...``.
+The session comes from the submitted configuration; the jobs never create
 a second one or change its settings.
 """
 

@@ -43,8 +43,8 @@ def _finish(points: DataFrame, group: tuple[str, ...]) -> DataFrame:
     ok = (F.col("P") > 0) & (F.col("N") > 0)
     return g.select(
         *group,
-        (F.col("P") + F.col("N")).cast("long").alias("n"),
-        F.col("P").cast("long").alias("n_pos"),
+        F.coalesce(F.col("P") + F.col("N"), F.lit(0)).cast("long").alias("n"),
+        F.coalesce("P", F.lit(0)).cast("long").alias("n_pos"),
         F.when(ok, F.col("_roc") / (F.col("P") * F.col("N"))).alias("auc_roc"),
         F.when(ok, F.col("_pr") / F.col("P")).alias("auc_pr"))
 

@@ -80,15 +80,14 @@ def _bin_of(value: Column, inner_edges: Column, n_inner: int) -> Column:
 
 def aligned_histograms(baseline: DataFrame, current: DataFrame, key: str = "column_name",
                        value: str = "value", cohort: tuple[str, ...] = (),
-                       bins: int = DEFAULT_BINS, max_features: int = 100_000) -> DataFrame:
+                       bins: int = DEFAULT_BINS) -> DataFrame:
     """Counts of both samples on the baseline's bins, with shares.
 
     ``baseline`` holds ``(key, value)`` rows; ``current`` holds
     ``(cohort..., key, value)`` rows, so one call can compare many current
     samples (for example every extract day) with one baseline.
 
-    The baseline range is one row per feature; it is collected (with a hard
-    bound on the number of features) and the edges enter the plan as
+    The baseline range is one row per feature; it is collected and the edges enter the plan as
     literals, so binning is a projection and the baseline is read twice in
     all, the current sample once.
 
@@ -98,9 +97,7 @@ def aligned_histograms(baseline: DataFrame, current: DataFrame, key: str = "colu
     """
     cohort = tuple(cohort)
     spark = baseline.sparkSession
-    rows = baseline_ranges(baseline, key, value).limit(max_features + 1).collect()
-    if len(rows) > max_features:
-        raise ValueError(f"more than {max_features} features to bin")
+    rows = baseline_ranges(baseline, key, value).collect()
     edges = {r[key]: bin_edges(r["lo"], r["hi"], bins) for r in rows}
     key_type = baseline.schema[key].dataType.simpleString()
     # Bin -1 carries the current values outside the baseline range; every
@@ -172,10 +169,11 @@ def psi_term(e: Column, a: Column, epsilon: float | None) -> Column:
 
 
 def psi(hist: DataFrame, key: str = "column_name", cohort: tuple[str, ...] = (),
-        epsilon: float | None = DEFAULT_EPSILON) -> DataFrame:
+        epsilon: float | None = DEFAULT_EPSILON, expected: DataFrame | None = None) -> DataFrame:
     """PSI per feature (and cohort) from :func:`aligned_histograms` output.
 
-    Null when either side counted no value. Unsmoothed, NaN wins over +inf
+    Null when either side counted no value. ``expected`` lists the features
+    (and cohorts) to report even if nothing was counted for them. Unsmoothed, NaN wins over +inf
     because the sum of NaN and +inf is NaN.
     """
     cohort = tuple(cohort)
@@ -183,6 +181,8 @@ def psi(hist: DataFrame, key: str = "column_name", cohort: tuple[str, ...] = (),
         F.sum(psi_term(F.col("share_baseline"), F.col("share_current"), epsilon)).alias("_psi"),
         F.sum("n_baseline").alias("_nb"), F.sum("n_current").alias("_nc"),
         F.first("n_out_of_range").alias("n_out_of_range"))
+    if expected is not None:
+        g = expected.join(g, [*cohort, key], "left").fillna(0, ["_nb", "_nc", "n_out_of_range"])
     return g.select(*cohort, key, "n_out_of_range", F.col("_nb").alias("n_baseline"),
                     F.col("_nc").alias("n_current"),
                     F.when((F.col("_nb") > 0) & (F.col("_nc") > 0), F.col("_psi")).alias("psi"))

@@ -8,6 +8,7 @@ built from the ``customer_snapshots`` table of that folder. Fitted state
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from tabml.functions.columns import coerce_double
 from tabml.operators import drift
 from tabml.operators.areas import score_areas
-from tabml.operators.encoding import category_index, fit_encoder, numeric_statistics
+from tabml.operators.encoding import FittedEncoder, category_index, fit_encoder, numeric_statistics
 from tabml.operators.logreg import coefficients, fit_logistic, score_with_model
 from tabml.operators.prep import (
     charges_missing, head, kept_condition, label_index, split_column, with_total_charges,
@@ -55,14 +56,13 @@ def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract day: rows, customers, exact repeats, churners, kept rows, load times, files.
 
-    Repeats are counted by first grouping identical rows, so the distinct
-    count of whole rows needs no second pass.
+    A customer's rows of one day and file are copies of each other, so these
+    three columns find the repeats.
     """
     df = with_total_charges(snapshots(spark, data_dir))
-    all_cols = [c for c in df.columns if c != TOTAL_CHARGES]
-    grouped = df.groupBy(*all_cols).agg(
-        F.count(F.lit(1)).alias("_c"),
-        F.first(kept_condition(df)).alias("_kept"))
+    grouped = df.groupBy("customerID", "extract_date", "source_file").agg(
+        F.count(F.lit(1)).alias("_c"), F.first("Churn").alias("Churn"),
+        F.first("loaded_at").alias("loaded_at"), F.first(kept_condition(df)).alias("_kept"))
     return grouped.groupBy("extract_date").agg(
         F.sum("_c").cast("long").alias("n_rows"),
         F.countDistinct("customerID").alias("n_customers"),
@@ -173,8 +173,10 @@ def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric columns centred and scaled by the statistics fitted on the same rows."""
     _, kept = kept_rows(spark, data_dir)
-    enc = fit_encoder(kept)
-    return kept.select("customerID", F.array(*enc.scaled_slots()).alias("scaled"))
+    sources = dict(zip(DEFAULT_SPEC.numeric, DEFAULT_SPEC.numeric_sources()))
+    stats = {r["column_name"]: r for r in numeric_statistics(kept, sources).collect()}
+    scaler = FittedEncoder({}, {}, [(n, src, stats[n]["mean"], stats[n]["std"]) for n, src in sources.items()])
+    return kept.select("customerID", F.array(*scaler.scaled_slots()).alias("scaled"))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +223,10 @@ def _numeric_long(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return drift.long_format(df, DRIFT_COLUMNS, keep=keep)
 
 
+def _drift_columns(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([(c,) for c in DRIFT_COLUMNS], "column_name string")
+
+
 def aligned_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin histograms of the numeric columns: earliest extract's bins, both extracts' counts."""
     _, _, base, cur = baseline_and_latest(spark, data_dir)
@@ -231,14 +237,14 @@ def psi_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of each numeric column, earliest against latest extract, shares floored at 1e-6."""
     _, _, base, cur = baseline_and_latest(spark, data_dir)
     h = drift.aligned_histograms(_numeric_long(base), _numeric_long(cur))
-    return drift.psi(h).select("column_name", "psi")
+    return drift.psi(h, expected=_drift_columns(spark)).select("column_name", "psi")
 
 
 def psi_unsmoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI without the floor: empty bins give +inf (one side) or NaN (both sides)."""
     _, _, base, cur = baseline_and_latest(spark, data_dir)
     h = drift.aligned_histograms(_numeric_long(base), _numeric_long(cur))
-    return drift.psi(h, epsilon=None).select("column_name", "psi")
+    return drift.psi(h, epsilon=None, expected=_drift_columns(spark)).select("column_name", "psi")
 
 
 def daily_drift_series(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
@@ -254,7 +260,9 @@ def daily_drift_series(spark: SparkSession, data_dir: str, threshold: float = 0.
     base = _numeric_long(kept.where(F.col("extract_date") == F.lit(first)))
     cur = _numeric_long(kept, keep=("extract_date",))
     h = drift.aligned_histograms(base, cur, cohort=("extract_date",))
-    p = drift.psi(h, cohort=("extract_date",))
+    columns = F.explode(F.array(*[F.lit(c) for c in DRIFT_COLUMNS])).alias("column_name")
+    every = df.select("extract_date").distinct().select("extract_date", columns)
+    p = drift.psi(h, cohort=("extract_date",), expected=every)
     return p.select("extract_date", "column_name", "psi",
                     drift.drift_decision(F.col("psi"), threshold).alias("retrain"))
 
@@ -265,10 +273,17 @@ def slot_drift(base: DataFrame, cur: DataFrame, epsilon: float | None = drift.DE
 
     Per feature slot by default; ``pooled=True`` puts every value of every
     slot into one sample per side and returns a single PSI (slot -1).
+
+    Scaling moves no value to another equal-width bin, so single slots are
+    binned on the unscaled numbers: rounding of the fitted statistics, which
+    depends on how the rows are stored, then cannot move values on an edge.
     """
     enc = fit_encoder(base)
-    b = drift.slots_long(base.select(enc.feature_column().alias("features")))
-    c = drift.slots_long(cur.select(enc.feature_column().alias("features")))
+    binned = enc if pooled else replace(enc, numeric=[
+        (name, src, 0.0, 1.0) if mean is not None and std else (name, src, mean, std)
+        for name, src, mean, std in enc.numeric])
+    b = drift.slots_long(base.select(binned.feature_column().alias("features")))
+    c = drift.slots_long(cur.select(binned.feature_column().alias("features")))
     if pooled:
         b = b.withColumn("slot", F.lit(-1))
         c = c.withColumn("slot", F.lit(-1))
@@ -429,6 +444,8 @@ def separating_slots(encoded: DataFrame, enc, label: str = "label") -> bool:
         mx0, mn0, mx1, mn1 = r[f"mx{i}_0"], r[f"mn{i}_0"], r[f"mx{i}_1"], r[f"mn{i}_1"]
         if None in (mx0, mn0, mx1, mn1):
             return True
+        if mx0 == mn0 == mx1 == mn1:  # a constant slot separates nothing
+            continue
         if mx0 <= mn1 or mx1 <= mn0:
             return True
     for c, levels in enc.one_hot.items():
@@ -455,7 +472,6 @@ def logreg_converged_fit(spark: SparkSession, data_dir: str, max_iter: int = 500
 def extract_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the earliest extract, store transform and model, reload them, score the latest."""
     from tabml.sources.models import load_classifier, save_classifier
-    from tabml.operators.encoding import FittedEncoder
     from tabml.session import new_folder
     _, _, base, cur = baseline_and_latest(spark, data_dir)
     enc = fit_encoder(base)

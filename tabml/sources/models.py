@@ -36,7 +36,9 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """The registry table, or an empty one if nothing was registered yet."""
     try:
         return spark.read.schema(REGISTRY_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], REGISTRY_SCHEMA)
 
 

@@ -9,7 +9,8 @@ is quarantined with a reason instead of being padded or silently dropped.
 
 Field splitting follows the usual CSV rules: commas separate fields, a
 double-quoted field may hold commas, a doubled quote inside it stands for
-one quote, and the quotes are removed. Empty fields, quoted or not, are null.
+one quote, and the quotes are removed. Quotes that do not enclose a whole field
+are ordinary text. Empty fields, quoted or not, are null.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import is_decimal_text, is_int_text
+from tabml.operators.joins import lookup_join
 from tabml.schema import CSV_COLUMNS, CSV_TYPES
 
-# One field after a comma: a quoted field (doubled quotes inside) or plain text.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# One field after a comma: a quoted field (doubled quotes inside) that ends there, or plain text.
+# The possessive repetition keeps the matcher's stack flat however long the field is.
+_FIELD = r',("(?:[^"]|"")*+"(?=,|$)|[^,]*)'
 _BOM = "﻿"
 
 
@@ -82,7 +85,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     headers = headers.select("file_name", "header", *[
         F.array_position("header", F.lit(c)).cast("int").alias(_position_column(c))
         for c in CSV_COLUMNS])
-    body = l.where(F.col("line_no") > 1).join(headers, "file_name", "left")
+    body = lookup_join(l.where(F.col("line_no") > 1), headers, ["file_name"], "left")
     blank = F.col("_text") == ""
     # The split is the costly step: a one-row generator evaluates it once per
     # line, where a plain projection would be inlined into every field lookup.

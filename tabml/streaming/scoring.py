@@ -21,13 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tabml.operators.scoring import (
     PRODUCTION, latest_production, request_predictions, score_rows, validate_requests,
 )
+from tabml.session import ensure_checkpoint_dir
 from tabml.sources.models import REGISTRY_SCHEMA
 from tabml.streaming.sinks import write_batch
 
 log = logging.getLogger(__name__)
 
-_MODELS_SCHEMA = ("name string, version string, has_production boolean, "
-                  "coefficients array<double>, intercept double")
 SCORED_SCHEMA = ("request_id bigint, received_at timestamp, row_pos int, customer_id string, "
                  "model_name string, model_version string, margin double, probability double, "
                  "prediction double")
@@ -39,15 +38,15 @@ RESPONSE_SCHEMA = ("request_id bigint, received_at timestamp, model_version stri
 class ProductionModels:
     """The models a running scorer holds, reloaded from the registry on request.
 
-    The registry holds one row per version, so the resolved set has one row
-    per model name; it is collected with a hard bound and broadcast to tasks.
+    The resolved set has one row per model name and is kept as a checkpointed
+    table, so it may hold any number of names and later changes of the
+    registry do not show before the next refresh.
     """
 
-    def __init__(self, spark: SparkSession, registry_path: str, max_models: int = 10_000):
+    def __init__(self, spark: SparkSession, registry_path: str):
         self.spark = spark
         self.registry_path = registry_path
-        self.max_models = max_models
-        self.rows: list | None = None
+        self.table: DataFrame | None = None
         self.loaded_at: dt.datetime | None = None
 
     def refresh(self) -> bool:
@@ -58,22 +57,20 @@ class ProductionModels:
         """
         try:
             versions = self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.registry_path)
-            resolved = latest_production(versions).limit(self.max_models + 1).collect()
-            if len(resolved) > self.max_models:
-                raise ValueError(f"registry holds more than {self.max_models} model names")
-            self.rows = [tuple(r) for r in resolved]
+            ensure_checkpoint_dir(self.spark)
+            self.table = latest_production(versions).checkpoint()
             self.loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             return True
         except Exception as exc:  # the previous models stay in service
-            if self.rows is None:
+            if self.table is None:
                 raise
             log.warning("model reload failed, keeping loaded models: %s", exc)
             return False
 
     def frame(self) -> DataFrame:
-        if self.rows is None:
+        if self.table is None:
             raise RuntimeError("no model loaded")
-        return self.spark.createDataFrame(self.rows, _MODELS_SCHEMA)
+        return self.table
 
 
 def score_batch(batch: DataFrame, models: DataFrame) -> DataFrame:
@@ -104,15 +101,18 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return hpath.getParent().toString(), hpath.getName()
 
 
-def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
+def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                    file_glob: str | None = None) -> DataFrame:
     """Request files in the folder ``source`` read as a stream.
 
     ``file_glob`` restricts the stream to matching file names, for a folder
     that holds other tables too. The schema is taken from the files present.
+    A micro-batch takes all new files unless ``max_files_per_trigger`` limits it.
     """
     batch = spark.read
-    stream = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = spark.readStream
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         batch = batch.option("pathGlobFilter", file_glob)
         stream = stream.option("pathGlobFilter", file_glob)
@@ -121,7 +121,7 @@ def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 def start_scoring(spark: SparkSession, source: str, registry_path: str, sink: str,
-                  checkpoint: str, responses: bool = False, max_files_per_trigger: int = 1,
+                  checkpoint: str, responses: bool = False, max_files_per_trigger: int | None = None,
                   available_now: bool = True, processing_time: str | None = None,
                   file_glob: str | None = None) -> StreamingQuery:
     """Start the scoring stream; returns the running query.

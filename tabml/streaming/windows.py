@@ -23,10 +23,15 @@ from tabml.streaming.sinks import write_batch
 WINDOW = "5 minutes"
 
 
-def request_rate(stream: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """Requests and matrix rows per client and arrival-time window."""
+def request_rate(stream: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Requests and matrix rows per client and arrival-time window.
+
+    Files need not come in time order, so by default no row counts as late.
+    Append mode needs a ``watermark``, which must span the disorder of the input.
+    """
     rows = F.when(F.col("features").isNull(), F.lit(0)).otherwise(F.size("features"))
-    return (stream.withWatermark("received_at", watermark)
+    timed = stream.withWatermark("received_at", watermark) if watermark else stream
+    return (timed
             .groupBy(F.window("received_at", WINDOW), "client_id")
             .agg(F.count(F.lit(1)).alias("n_requests"), F.sum(rows).cast("long").alias("n_rows"))
             .select(F.col("window.start").alias("window_start"),
@@ -44,7 +49,7 @@ def send_time_counts(stream: DataFrame, watermark: str = "1 hour") -> DataFrame:
 
 
 def start_windowed(spark: SparkSession, source: str, build, sink: str, checkpoint: str,
-                   max_files_per_trigger: int = 1, available_now: bool = True,
+                   max_files_per_trigger: int | None = None, available_now: bool = True,
                    file_glob: str | None = None, output_mode: str = "update") -> StreamingQuery:
     """Run a windowed aggregate of the request stream into per-batch folders."""
     if output_mode not in ("update", "append"):

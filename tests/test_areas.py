@@ -63,3 +63,8 @@ def test_groups(spark):
                                "g string, score double, label double")
     got = {r.g: r.auc_roc for r in score_areas(df, group=("g",)).collect()}
     assert got == {"a": 1.0, "b": 0.0}
+
+
+def test_no_rows_count_as_zero(spark):
+    got = score_areas(spark.createDataFrame([], "score double, label double")).first()
+    assert (got.n, got.n_pos, got.auc_roc, got.auc_pr) == (0, 0, None, None)

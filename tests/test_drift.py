@@ -103,3 +103,21 @@ def test_pooled_slot_drift(spark, sf001):
     enc, p = slot_drift(base, cur, pooled=True)
     rows = p.collect()
     assert len(rows) == 1 and rows[0].slot == -1 and rows[0].psi >= 0.0
+
+
+def test_expected_features_without_values_have_null_psi(spark):
+    from tabml.operators import drift
+    rows = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "column_name string, value double")
+    expected = spark.createDataFrame([("a",), ("b",)], "column_name string")
+    got = {r.column_name: r.psi for r in drift.psi(drift.aligned_histograms(rows, rows), expected=expected).collect()}
+    assert got == {"a": 0.0, "b": None}
+
+
+def test_slot_drift_does_not_depend_on_the_files(spark, sf001, tmp_dir):
+    from tabml.plans import customers
+    snaps = spark.read.parquet(f"{sf001}/customer_snapshots.parquet")
+    want = {r.column_name: r.psi for r in customers.psi_query(spark, sf001).collect()}
+    for files in (1, 7):
+        snaps.repartition(files).write.parquet(f"{tmp_dir}/{files}/customer_snapshots.parquet")
+        got = {r.name: r.psi for r in customers.feature_drift(spark, f"{tmp_dir}/{files}").collect()}
+        assert abs(got["tenure"] - want["tenure"]) < 1e-12

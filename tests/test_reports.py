@@ -67,3 +67,9 @@ def test_stored_reports_match_python_json(spark, data_root):
             else:
                 assert psi == want, (body, psi)
             assert retrain == (want is not None and not math.isnan(want) and want > 0.2)
+
+
+def test_bodies_that_are_not_one_json_object_have_no_value(spark):
+    bodies = ["{'psi': 0.3}", '{"psi": 0.3} x', '{"psi": 0.3},{"psi": 0.3}', '{"psi": 0.3}']
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in df.select(psi_from_body("body")).collect()] == [None, None, None, 0.3]

@@ -22,10 +22,10 @@ def test_stream_equals_batch_across_restart(spark, sf001, tmp_dir):
     registry = table_path(sf001, "model_versions")
     _land(spark, sf001, landing, 1, 8)
     _land(spark, sf001, landing, 8, 15)
-    start_scoring(spark, landing, registry, sink, ckpt).awaitTermination()
+    start_scoring(spark, landing, registry, sink, ckpt, max_files_per_trigger=1).awaitTermination()
     # Stop, more files land, restart from the same checkpoint.
     _land(spark, sf001, landing, 15, 32)
-    start_scoring(spark, landing, registry, sink, ckpt).awaitTermination()
+    start_scoring(spark, landing, registry, sink, ckpt, max_files_per_trigger=1).awaitTermination()
     cols = [c.split()[0] for c in SCORED_SCHEMA.split(", ")]
     streamed = read_batches(spark, sink, SCORED_SCHEMA)
     assert streamed.select("batch_id").distinct().count() >= 3
@@ -37,10 +37,10 @@ def test_stream_equals_batch_across_restart(spark, sf001, tmp_dir):
 def test_failed_reload_keeps_models(spark, sf001, tmp_dir):
     models = ProductionModels(spark, table_path(sf001, "model_versions"))
     assert models.refresh()
-    before = list(models.rows)
+    before = models.frame().collect()
     models.registry_path = f"{tmp_dir}/missing"
     assert not models.refresh()
-    assert models.rows == before
+    assert models.frame().collect() == before
     fresh = ProductionModels(spark, f"{tmp_dir}/missing")
     try:
         fresh.refresh()
@@ -141,9 +141,19 @@ def test_refresh_picks_up_a_promotion(spark, sf001, tmp_dir):
     spark.read.parquet(table_path(sf001, "model_versions")).write.parquet(registry)
     models = ProductionModels(spark, registry)
     assert models.refresh()
-    before = {r[0]: r[1] for r in models.rows}
+    before = {r[0]: r[1] for r in models.frame().collect()}
     new_version = promote_version(spark, registry, "churn_log_reg", "11")
     assert models.refresh()
-    after = {r[0]: r[1] for r in models.rows}
+    after = {r[0]: r[1] for r in models.frame().collect()}
     assert after["churn_log_reg"] == new_version != before["churn_log_reg"]
     assert after["churn_log_reg_eu"] == before["churn_log_reg_eu"]
+
+
+def test_request_rate_counts_files_out_of_time_order(spark, sf001, tmp_dir):
+    reqs = spark.read.parquet(table_path(sf001, "score_requests"))
+    for k in (3, 0, 2, 1):  # every file spans other weeks than the one before
+        reqs.where(F.floor(F.dayofmonth("received_at") / 8) == k).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/landing")
+    windows.start_windowed(spark, f"{tmp_dir}/landing", windows.request_rate, f"{tmp_dir}/sink", f"{tmp_dir}/ckpt",
+                           max_files_per_trigger=1).awaitTermination()
+    out = latest_per_key(read_batches(spark, f"{tmp_dir}/sink"), ["window_start", "client_id"])
+    assert out.agg(F.sum("n_requests")).first()[0] == reqs.count()

@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 from tabml.sources import uploads
 from tabml.schema import CSV_COLUMNS
 
@@ -145,3 +146,11 @@ def test_landing_line_numbers_across_splits(spark, tmp_dir):
     for name, n in (("a.csv", 3000), ("b.csv", 1700)):
         for i in (2, 777, n):
             assert got[(name, i)].startswith(f"{i:04d}-")
+
+
+def test_long_quoted_field_and_text_behind_a_quote(spark):
+    long = "x" * 1_000_000
+    lines = spark.createDataFrame([(f'"{long}",1',), ('"abc"def,2',), ('"a,""b""",3',)], "line string")
+    from tabml.sources.uploads import split_fields, unquote
+    rows = lines.select(F.transform(split_fields(F.col("line")), unquote).alias("f")).collect()
+    assert [r.f for r in rows] == [[long, "1"], ['"abc"def', "2"], ['a,"b"', "3"]]
