@@ -23,6 +23,9 @@ WINDOW, STRIDE = 32, 24
 WORD_BITS, PAIR_BITS = 14, 12
 WORD_SIZE, PAIR_SIZE, STATES = 8, 6, 10
 
+#: Standard errors by which a word's share may differ between the labels by chance.
+CHANCE = 3
+
 #: Lower case for A-Z; other ASCII bytes than letters and digits become white space.
 WORD_BYTES = np.array([ord(chr(c).lower()) if chr(c).isalnum() or c > 127 else 32 for c in range(128)] + [*range(128, 256)],
                       np.uint8)
@@ -167,7 +170,7 @@ def gradients(net: RecurrentNetwork, words: Words, inputs: np.ndarray, chosen: n
 
 
 def telling_words(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """How much more often each word bucket occurs in texts of label 1, in standard errors, from -1 to 1.
+    """How much more often each word bucket occurs in texts of label 1, beyond chance, from -1 to 1.
 
     This starts the first place of the word embedding, so that training finds
     the windows that matter from the beginning.
@@ -183,7 +186,8 @@ def telling_words(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
             seen[label] += np.bincount(once[labels[once >> WORD_BITS] == label] & ((1 << WORD_BITS) - 1), minlength=1 << WORD_BITS)
     rows = np.maximum(np.array([[(labels == 0).sum()], [(labels == 1).sum()]]), 1)
     share = (seen.sum(0) + 0.5) / (rows.sum() + 1)
-    return np.clip((seen[1] / rows[1] - seen[0] / rows[0]) / np.sqrt(share * (1 - share) * (1 / rows).sum()) / 8, -1, 1)
+    apart = (seen[1] / rows[1] - seen[0] / rows[0]) / np.sqrt(share * (1 - share) * (1 / rows).sum())
+    return np.clip(np.sign(apart) * np.maximum(np.abs(apart) - CHANCE, 0) / 4, -1, 1)
 
 
 def train(texts: pa.Array, labels: np.ndarray, steps: int = 500, passes: int = 8, batch_bytes: int = 1 << 16, rate: float = 0.01,
