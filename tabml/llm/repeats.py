@@ -37,6 +37,9 @@ TYPES = {"keys": np.uint64, "docs": np.int64, "starts": np.int32, "ends": np.int
 #: The part of a hash that serves as a key. Two keys that meet by chance cost a comparison, never a wrong result.
 KEY_BITS = np.uint64(0xFFFFFFFFFF000000)
 
+#: Keys that a task holds before it sends them on.
+HELD_KEYS = 1_000_000
+
 #: Units of a run of texts: their hashes, their first and end bytes, and each text's first unit (and the count).
 Units = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 #: Given units, window starts, window length and groups that windows can only be equal within, a group for each
@@ -149,31 +152,37 @@ def document_bucket(docs: np.ndarray, count: int) -> np.ndarray:
 
 
 def keys_by_bucket(texts: DataFrame, read_keys: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], count: int) -> DataFrame:
-    """Keys found in texts, by bucket, with their documents. Of a key that several documents of a batch share, one entry stays.
+    """Keys found in texts, by bucket, with their documents. Of a key that several documents at hand share, one entry stays.
 
     ``read_keys`` gives the keys of a run of texts and the text of each. What
-    a batch already shows to be shared goes straight to its documents' buckets,
+    they already show to be shared goes straight to its documents' buckets,
     so that a frequent key never fills one task; ``starts`` marks it.
     """
 
+    def packed(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        keys, docs = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((docs, keys))
+        keys, docs = keys[order], docs[order]
+        once = np.append(True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1]))
+        keys, docs = keys[once[: len(keys)]], docs[once[: len(keys)]]
+        new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+        several = ~new | np.append(~new[1:], False)[: len(keys)]
+        by_doc = np.flatnonzero(new)[np.argsort(docs[new], kind="stable")]
+        yield from pack(key_bucket(keys[by_doc], count), count, keys=keys[by_doc], docs=docs[by_doc])
+        yield from pack(document_bucket(docs[several], count), count, keys=keys[several], docs=docs[several],
+                        starts=np.ones(several.sum(), np.int32))
+
     def run(batches):
         for batch in batches:
             ids, found = np.asarray(batch.column(0), np.int64), []
             for first, _, flat, offsets in chunks(batch.column(1)):
                 keys, text = read_keys(flat, offsets)
                 found.append((keys, ids[first + text]))
+                if sum(len(k) for k, _ in found) > HELD_KEYS:
+                    yield from packed(found)
+                    found = []
             if found:
-                keys, docs = (np.concatenate(x) for x in zip(*found, strict=True))
-                order = np.lexsort((docs, keys))
-                keys, docs = keys[order], docs[order]
-                once = np.append(True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1]))
-                keys, docs = keys[once[: len(keys)]], docs[once[: len(keys)]]
-                new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
-                several = ~new | np.append(~new[1:], False)[: len(keys)]
-                by_doc = np.flatnonzero(new)[np.argsort(docs[new], kind="stable")]
-                yield from pack(key_bucket(keys[by_doc], count), count, keys=keys[by_doc], docs=docs[by_doc])
-                yield from pack(document_bucket(docs[several], count), count, keys=keys[several], docs=docs[several],
-                                starts=np.ones(several.sum(), np.int32))
+                yield from packed(found)
 
     return texts.mapInArrow(run, PACKED)
 
