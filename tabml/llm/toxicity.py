@@ -20,9 +20,12 @@ from tabml.llm.text import chunks, word_bounds, word_hashes
 
 #: Words in a window, and words from one window's start to the next one's.
 WINDOW, STRIDE = 32, 24
-WORD_BITS, PAIR_BITS = 14, 12
+WORD_BITS, PAIR_BITS = 17, 12
 WORD_SIZE, PAIR_SIZE, STATES = 8, 6, 10
 
+#: Embeddings learn this much more slowly than the rest, or they would learn single texts by heart.
+EMBEDDING_RATE = 0.1
+
 #: Standard errors by which a word's share may differ between the labels by chance.
 CHANCE = 3
 
@@ -223,7 +226,7 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 500, passes: int = 8
                 m, v = moments[name]
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
-                net.weights[name] -= step * (m / (1 - 0.9**done)) / (np.sqrt(v / (1 - 0.99**done)) + 1e-6)
+                net.weights[name] -= step * (EMBEDDING_RATE if name in ("words", "pairs") else 1) * (m / (1 - 0.9**done)) / (np.sqrt(v / (1 - 0.99**done)) + 1e-6)
     return net
 
 
