@@ -4,6 +4,7 @@
     python -m tabml.cli train TRAIN TEST [--workspace DIR]
     python -m tabml.cli ingest LANDING ROWS QUARANTINE
     python -m tabml.cli drift DATA_DIR [--workspace DIR]
+    python -m tabml.cli drift-tables BASELINE CURRENT [--workspace DIR]
     python -m tabml.cli gate DATA_DIR [--threshold 0.2]
 
 On a cluster: ``spark-submit --py-files tabml.zip tabml/cli.py COMMAND ...``.
@@ -41,6 +42,11 @@ def main(argv: list[str] | None = None) -> int:
     d.add_argument("data_dir")
     d.add_argument("--workspace", help="folder for the report and run log "
                                       "(default: a new folder under spark.checkpoint.dir)")
+    b = sub.add_parser("drift-tables", help="largest per-slot PSI between two stored feature tables")
+    b.add_argument("baseline")
+    b.add_argument("current")
+    b.add_argument("--workspace", help="folder for the report and run log "
+                                      "(default: a new folder under spark.checkpoint.dir)")
     g = sub.add_parser("gate", help="drift check, then the training workflow only above the threshold")
     g.add_argument("data_dir")
     g.add_argument("--threshold", type=float, default=0.2)
@@ -57,11 +63,13 @@ def main(argv: list[str] | None = None) -> int:
               else jobs.Workspace.create(spark))
         summary = jobs.training_job(spark, args.train, args.test, ws)
         print(json.dumps(summary, default=str))
-    elif args.command == "drift":
+    elif args.command in ("drift", "drift-tables"):
         import uuid
         ws = (jobs.Workspace(args.workspace, uuid.uuid4().hex) if args.workspace
               else jobs.Workspace.create(spark))
-        print(json.dumps(jobs.drift_check(spark, args.data_dir, ws), default=str))
+        result = (jobs.drift_check(spark, args.data_dir, ws) if args.command == "drift"
+                  else jobs.feature_table_drift(spark, args.baseline, args.current, ws))
+        print(json.dumps(result, default=str))
     elif args.command == "gate":
         row = jobs.drift_gated_retrain(spark, args.data_dir, args.threshold).first()
         print(json.dumps(row.asDict(), default=str))

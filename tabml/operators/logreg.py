@@ -10,23 +10,38 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def fit_logistic(df: DataFrame, features: str = "features", label: str = "label",
-                 max_iter: int = 10, tol: float = 1e-6) -> LogisticRegressionModel:
+                 max_iter: int = 10, tol: float = 1e-6, weight: str | None = None) -> LogisticRegressionModel:
     """Unregularised binary logistic regression with intercept.
 
-    Ten iterations (the daily job's setting) need not converge; pass a larger
-    ``max_iter`` and a small ``tol`` for the maximum-likelihood fit.
+    ``features`` holds arrays or MLlib vectors; ``weight`` names a column that
+    says how many equal rows a row stands for. Ten iterations (the daily job's
+    setting) need not converge; see :func:`fit_to_convergence`.
     """
-    data = df.select(array_to_vector(F.col(features)).alias("features"),
-                     F.col(label).cast("double").alias("label"))
+    vector = F.col(features)
+    if not isinstance(df.schema[features].dataType, VectorUDT):
+        vector = array_to_vector(vector)
+    data = df.select(vector.alias("features"), F.col(label).cast("double").alias("label"),
+                     (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("weight"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=0.0, elasticNetParam=0.0, tol=tol, family="binomial",
                             fitIntercept=True, standardization=True, threshold=0.5)
-    return lr.fit(data)
+    return (lr.setWeightCol("weight") if weight else lr).fit(data)
+
+
+def fit_to_convergence(df: DataFrame, features: str = "features", label: str = "label",
+                       max_iter: int = 100, weight: str | None = None) -> LogisticRegressionModel:
+    """Maximum-likelihood fit: a run that uses up its iterations is repeated with twice as many."""
+    while True:
+        model = fit_logistic(df, features, label, max_iter, tol=1e-12, weight=weight)
+        if model.summary.totalIterations < max_iter:
+            return model
+        max_iter *= 2
 
 
 def coefficients(model: LogisticRegressionModel) -> tuple[list[float], float]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -18,7 +19,7 @@ from tabml.functions.columns import coerce_double
 from tabml.operators import drift
 from tabml.operators.areas import score_areas
 from tabml.operators.encoding import FittedEncoder, category_index, fit_encoder, numeric_statistics
-from tabml.operators.logreg import coefficients, fit_logistic, score_with_model
+from tabml.operators.logreg import coefficients, fit_logistic, fit_to_convergence, score_with_model
 from tabml.operators.prep import (
     charges_missing, head, kept_condition, label_index, split_column, with_total_charges,
 )
@@ -30,8 +31,6 @@ from tabml.sources.snapshots import SNAPSHOT_COLUMNS, extract_bounds
 DRIFT_COLUMNS = ("tenure", "MonthlyCharges", TOTAL_CHARGES)
 # The label value that means the customer left.
 CHURNED = "Yes"
-# Contract values times two tenure bands; a hard bound on what is collected.
-MAX_CELLS = 10_000
 
 
 # -- cleaning ----------------------------------------------------------------
@@ -340,26 +339,26 @@ def _cells(kept: DataFrame) -> DataFrame:
 def _fit_cell_model(rows: DataFrame):
     """Logistic regression on the one-hot cell alone, run to convergence.
 
+    The fit reads one weighted row per cell and label, not every customer.
     Returns ``(cell, probability)`` pairs for every cell level seen in
     ``rows``. Probabilities are rounded to 1e-6, well inside the fit's
     accuracy, so cells with equal churn rates (two cells without churners,
     whose maximum-likelihood probability is 0) score as ties rather than in
     an order made up by the optimiser's last iteration.
     """
-    cells = rows.select("cell", "label")
-    idx = category_index(cells, ["cell"])
-    levels = [r["value"] for r in idx.orderBy("idx").limit(MAX_CELLS + 1).collect()]
-    if len(levels) > MAX_CELLS:
-        raise ValueError(f"more than {MAX_CELLS} cells; Contract looks id-like")
+    cells = rows.where("cell is not null").groupBy("cell", "label").agg(F.count(F.lit(1)).alias("n"))
+    # Cells with both labels come last, so the level without a slot has a finite log-odds.
+    indexer = StringIndexer(inputCol="cell", outputCol="index", stringOrderType="frequencyAsc").fit(cells)
+    levels = indexer.labels
     if len(levels) == 1:
         # Intercept only: the maximum-likelihood probability is the churn rate itself.
-        rate = cells.agg(F.avg("label")).first()[0]
+        rate = cells.agg(F.sum(F.col("label") * F.col("n")) / F.sum("n")).first()[0]
         return [(levels[0], round(float(rate), 6))]
     if not levels:
         return []
-    # One level per (contract, tenure band) pair: a handful of rows.
-    onehot = F.array(*[F.when(F.col("cell") == F.lit(v), 1.0).otherwise(0.0) for v in levels[:-1]])
-    model = fit_logistic(cells.withColumn("features", onehot), max_iter=100, tol=1e-12)
+    indexed = indexer.transform(cells)
+    encoded = OneHotEncoder(inputCol="index", outputCol="features").fit(indexed).transform(indexed)
+    model = fit_to_convergence(encoded, weight="n")
     coefs, intercept = coefficients(model)
     rows_out = []
     for i, v in enumerate(levels):
@@ -464,7 +463,7 @@ def logreg_converged_fit(spark: SparkSession, data_dir: str, max_iter: int = 500
                           _churn_label().alias("label"))
     if separating_slots(encoded, enc):
         return spark.createDataFrame([], "slot int, coefficient double")
-    model = fit_logistic(encoded, max_iter=max_iter, tol=1e-12)
+    model = fit_to_convergence(encoded, max_iter=max_iter)
     coefs, intercept = coefficients(model)
     return _coefficient_frame(spark, coefs, intercept)
 

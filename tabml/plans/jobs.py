@@ -16,10 +16,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.operators import drift
 from tabml.operators.areas import score_areas
 from tabml.operators.encoding import FittedEncoder, fit_encoder
 from tabml.operators.logreg import coefficients, fit_logistic, score_with_model
-from tabml.operators.prep import kept_condition, label_column, split_column, with_total_charges
+from tabml.operators.prep import head, kept_condition, label_column, split_column, with_total_charges
 from tabml.plans.common import baseline_and_latest, extract_rows
 from tabml.schema import DEFAULT_SPEC, FeatureSpec
 from tabml.session import new_folder
@@ -67,6 +68,10 @@ class Workspace:
     def model(self) -> str:
         return self.path(f"runs/{self.run_id}/model")
 
+    @property
+    def examples(self) -> str:
+        return self.path(f"runs/{self.run_id}/examples")
+
     @property
     def report(self) -> str:
         return self.path(f"runs/{self.run_id}/drift_report")
@@ -180,7 +185,9 @@ def training_job(spark: SparkSession, train_path: str, test_path: str,
                  model_name: str = MODEL_NAME) -> dict:
     """Fit on the train table, measure areas on the test table, log and register the model.
 
-    Returns the one-row summary as a dict. Nothing is registered if a step fails.
+    Five scored test rows are stored with the model as an example of its input
+    and output. Returns the one-row summary as a dict. Nothing is registered if
+    a step fails.
     """
     ws = workspace or Workspace.create(spark)
     train = spark.read.parquet(train_path)
@@ -198,6 +205,7 @@ def training_job(spark: SparkSession, train_path: str, test_path: str,
     append_run_log(metrics_rows(metrics, ws.run_id, ["auc", "pr"])
                    .unionByName(param_rows(spark, ws.run_id, params)), ws.run_log)
     save_classifier(model, ws.model)
+    write_table(head(scored, 5, (DEFAULT_SPEC.id_col,)), ws.examples)
     coefs, intercept = coefficients(model)
     summary["version"] = register_model(spark, ws.registry, model_name, coefs, intercept,
                                         ws.run_id, ws.model)
@@ -241,21 +249,32 @@ def daily_churn_training(spark: SparkSession, data_dir: str) -> DataFrame:
         "auc_roc double, auc_pr double")
 
 
+def _report_worst_slot(spark: SparkSession, slots: DataFrame, ws: Workspace) -> dict:
+    """The largest slot PSI and its slot, after writing the report and the run log."""
+    worst = (slots.where(F.col("psi").isNotNull() & ~F.isnan("psi"))
+             .orderBy(F.desc("psi"), F.asc("slot")).select("slot", "psi").first())
+    psi = worst["psi"] if worst else None
+    report = spark.createDataFrame([(psi,)], "psi double")
+    write_report(report, ws.report)
+    append_run_log(metrics_rows(report, ws.run_id, ["psi"]), ws.run_log)
+    return {"psi": psi, "worst_slot": worst["slot"] if worst else None}
+
+
+def feature_table_drift(spark: SparkSession, baseline_path: str, current_path: str,
+                        workspace: Workspace | None = None) -> dict:
+    """Largest per-slot PSI between two stored feature tables; writes the report."""
+    base, cur = (drift.slots_long(spark.read.parquet(path)) for path in (baseline_path, current_path))
+    slots = drift.psi(drift.aligned_histograms(base, cur, key="slot"), key="slot")
+    return _report_worst_slot(spark, slots, workspace or Workspace.create(spark))
+
+
 def drift_check(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> dict:
     """Largest per-slot PSI of the latest extract against the earliest; writes the report."""
     from tabml.plans.customers import slot_drift
     ws = workspace or Workspace.create(spark)
     first, last, base, cur = baseline_and_latest(spark, data_dir)
     enc, p = slot_drift(base, cur)
-    worst = (p.where(F.col("psi").isNotNull() & ~F.isnan("psi"))
-             .orderBy(F.desc("psi"), F.asc("slot")).select("slot", "psi").first())
-    result = {"baseline_date": first, "current_date": last,
-              "psi": worst["psi"] if worst else None,
-              "worst_slot": worst["slot"] if worst else None, "n_slots": enc.width}
-    report = spark.createDataFrame([(result["psi"],)], "psi double")
-    write_report(report, ws.report)
-    append_run_log(metrics_rows(report, ws.run_id, ["psi"]), ws.run_log)
-    return result
+    return {"baseline_date": first, "current_date": last, **_report_worst_slot(spark, p, ws), "n_slots": enc.width}
 
 
 def drift_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import all_finite, utc_day
@@ -19,9 +19,9 @@ from tabml.sources.tables import read_table
 REQUESTS = "score_requests"
 VERSIONS = "model_versions"
 FEATURE_WIDTH = 23
-# Serving drift compares the first and the last full week of requests.
-BASELINE_WEEK = ("2026-03-01", "2026-03-07")
-CURRENT_WEEK = ("2026-03-22", "2026-03-28")
+# Serving drift compares the first and the last full week of requests: first moment, and the one after the last.
+BASELINE_WEEK = ("2026-03-01T00:00:00Z", "2026-03-08T00:00:00Z")
+CURRENT_WEEK = ("2026-03-22T00:00:00Z", "2026-03-29T00:00:00Z")
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,15 +92,17 @@ def prediction_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _served_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid matrix rows of all requests, tagged 'baseline' or 'current' by arrival week."""
-    r = requests(spark, data_dir)
-    day = utc_day("received_at")
-    week = (F.when(day.between(F.lit(BASELINE_WEEK[0]).cast("date"), F.lit(BASELINE_WEEK[1]).cast("date")),
-                   F.lit("baseline"))
-            .when(day.between(F.lit(CURRENT_WEEK[0]).cast("date"), F.lit(CURRENT_WEEK[1]).cast("date")),
-                  F.lit("current")))
-    rows = (r.withColumn("week", week).where(F.col("week").isNotNull())
-            .select("week", F.explode("features").alias("row")))
+    """Valid matrix rows of both weeks' requests, tagged 'baseline' or 'current'.
+
+    The weeks are plain bounds on the stored arrival time, so the scan skips the rest of the log.
+    """
+    def within(week: tuple[str, str]) -> Column:
+        start, end = (F.lit(t).cast("timestamp") for t in week)
+        return (F.col("received_at") >= start) & (F.col("received_at") < end)
+
+    r = requests(spark, data_dir).where(within(BASELINE_WEEK) | within(CURRENT_WEEK))
+    rows = r.select(F.when(within(BASELINE_WEEK), "baseline").otherwise("current").alias("week"),
+                    F.explode("features").alias("row"))
     good = (F.col("row").isNotNull() & (F.size("row") == FEATURE_WIDTH)
             & all_finite("row"))
     return rows.where(good)
@@ -113,7 +115,8 @@ def served_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     base = long.where(F.col("week") == "baseline").drop("week")
     cur = long.where(F.col("week") == "current").drop("week")
     h = drift.aligned_histograms(base, cur, key="slot")
-    return drift.psi(h, key="slot").select(
+    every = spark.range(FEATURE_WIDTH).select(F.col("id").cast("int").alias("slot"))
+    return drift.psi(h, key="slot", expected=every).select(
         F.col("slot").cast("int").alias("slot"), "n_baseline", "n_current", "n_out_of_range", "psi")
 
 
@@ -124,7 +127,8 @@ def pooled_feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     base = vals.where(F.col("week") == "baseline").drop("week")
     cur = vals.where(F.col("week") == "current").drop("week")
     h = drift.aligned_histograms(base, cur, key="feature")
-    return drift.psi(h, key="feature").select("n_baseline", "n_current", "psi")
+    pooled = spark.createDataFrame([("pooled",)], "feature string")
+    return drift.psi(h, key="feature", expected=pooled).select("n_baseline", "n_current", "psi")
 
 
 def served_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:

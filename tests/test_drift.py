@@ -121,3 +121,14 @@ def test_slot_drift_does_not_depend_on_the_files(spark, sf001, tmp_dir):
         snaps.repartition(files).write.parquet(f"{tmp_dir}/{files}/customer_snapshots.parquet")
         got = {r.name: r.psi for r in customers.feature_drift(spark, f"{tmp_dir}/{files}").collect()}
         assert abs(got["tenure"] - want["tenure"]) < 1e-12
+
+
+def test_served_drift_reports_every_slot_and_reads_two_weeks(spark, sf001, tmp_dir):
+    from tabml.plans import serving
+    plan = serving._served_rows(spark, sf001)._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(received_at" in plan
+    late = serving.requests(spark, sf001).where("received_at >= '2026-03-20'")
+    late.write.parquet(f"{tmp_dir}/score_requests.parquet")
+    rows = serving.served_feature_drift(spark, tmp_dir).collect()
+    assert sorted(r.slot for r in rows) == list(range(23)) and all(r.psi is None for r in rows)
+    assert [r.psi for r in serving.pooled_feature_psi(spark, tmp_dir).collect()] == [None]

@@ -37,6 +37,8 @@ def test_daily_training_and_registry(spark, sf001):
     assert sorted((r.name, r.version) for r in reg) == [("churn_features", "1"), ("churn_log_reg", "1")]
     keys = {(r.kind, r.key) for r in read_run_log(spark, ws.run_log).collect()}
     assert {("metric", "auc"), ("metric", "pr"), ("param", "maxIter")} <= keys
+    examples = spark.read.parquet(ws.examples)
+    assert examples.count() == 5 and {"features", "probability", "prediction"} <= set(examples.columns)
     # A second training run in the same workspace registers the next version.
     import uuid
     jobs.training_job(spark, ws.train, ws.test, jobs.Workspace(ws.root, uuid.uuid4().hex))
@@ -134,6 +136,25 @@ def test_named_coefficients_cover_every_slot(spark, sf001):
     assert all(r.name for r in rows)
 
 
+def test_training_job_learns_churn(spark, data_root):
+    assert jobs.churn_training_job_query(spark, f"{data_root}/sf0.1").first().auc_roc >= 0.70
+
+
+def test_drift_between_two_feature_tables(spark, tmp_dir, capsys):
+    import json
+    from tabml import cli
+    old = [([float(i % 10), 1.0],) for i in range(100)]
+    new = [([float(i % 5), 1.0],) for i in range(100)]
+    for name, rows in (("old", old), ("new", new)):
+        spark.createDataFrame(rows, "features array<double>").write.parquet(f"{tmp_dir}/{name}")
+    assert cli.main(["drift-tables", f"{tmp_dir}/old", f"{tmp_dir}/new", "--workspace", f"{tmp_dir}/ws"]) == 0
+    got = json.loads(capsys.readouterr().out.splitlines()[-1])
+    # Five bins go from a tenth to a fifth, five from a tenth to nothing (floored).
+    import math
+    want = 5 * 0.1 * math.log(2) + 5 * (0.1 - 1e-6) * math.log(0.1 / 1e-6)
+    assert got["worst_slot"] == 0 and abs(got["psi"] - want) < 1e-9
+
+
 def test_extract_csv_with_known_schema(spark, sf001, tmp_dir):
     from tabml.sources.snapshots import csv_schema, read_extract_csv
     _, raw = extract_rows(spark, sf001)

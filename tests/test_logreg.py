@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tabml.operators.logreg import coefficients, fit_logistic, literal_margin
+from tabml.operators.logreg import coefficients, fit_logistic, fit_to_convergence, literal_margin
 from tabml.plans import customers
 
 
@@ -59,6 +59,17 @@ def test_margin_expression_matches_model(spark):
     assert np.allclose(got, raw, atol=1e-12)
 
 
+def test_fit_goes_on_until_it_converges(spark):
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(300, 3))
+    y = (rng.random(300) < 1 / (1 + np.exp(-X @ [2.0, -1.0, 0.5]))).astype(float)
+    rows = [(x.tolist(), label, n) for x, label, n in zip(X, y.tolist(), [1, 2, 3] * 100)]
+    df = spark.createDataFrame(rows, "features array<double>, label double, n int")
+    coefs, intercept = coefficients(fit_to_convergence(df, max_iter=2, weight="n"))
+    each = np.tile([1, 2, 3], 100)
+    assert np.allclose([intercept, *coefs], newton(np.repeat(X, each, axis=0), np.repeat(y, each)), atol=1e-4)
+
+
 def test_cell_model_with_one_cell(spark):
     from tabml.plans.customers import _fit_cell_model
     rows = spark.createDataFrame([("a", 1.0), ("a", 0.0), ("a", 0.0), ("a", 0.0)],
