@@ -1,9 +1,10 @@
 """Benchmark decontamination: find training passages that repeat benchmark items.
 
-The items form an inverted index with BM25 weights. Every passage of every
-training text is a query, and all items whose score reaches the threshold are
-retrieved by WAND with block maxima. A hit counts if the text around the
-passage repeats both the item's question and its answer.
+The items form an inverted index with BM25 weights, long ones as several
+overlapping pieces. Every passage of every training text is a query, and all
+pieces whose score reaches the threshold are retrieved by WAND with block
+maxima. A hit counts if the text around the passage repeats both the item's
+question and its answer.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ from tabml.llm.text import chunks, window_hashes, word_bounds, word_hashes
 
 #: Words in a passage, and from one passage's start to the next one's.
 PASSAGE, STRIDE = 64, 32
-#: Items in a block of a posting list.
+#: Words in an item's piece: wherever a copy of it begins, one passage holds all of it.
+PIECE = PASSAGE - STRIDE + 1
+#: Pieces in a block of a posting list.
 BLOCK = 16
-#: Ranges of items for which a passage's best possible score is worked out before the search.
+#: Ranges of pieces for which a passage's best possible score is worked out before the search.
 RANGES = 128
 SHINGLE = 5
 #: Lower case for A-Z; ASCII punctuation becomes white space.
@@ -32,7 +35,7 @@ PLAIN = np.array([ord(chr(c).lower()) if chr(c).isalnum() or c > 127 else 32 for
 
 @dataclass
 class Postings:
-    """One term's items in order with their weights, the largest weight of each block, and of all."""
+    """One term's pieces in order with their weights, the largest weight of each block, and of all."""
 
     items: list[int]
     weights: list[float]
@@ -42,12 +45,17 @@ class Postings:
 
 @dataclass
 class ItemIndex:
-    """Terms in order, their best weights in each range of items, their postings, and what each item's parts consist of."""
+    """Terms in order, their best weights in each range of pieces, and their postings; each piece's item.
+
+    ``parts`` is what each item's question and answer consist of, ``lengths`` its words.
+    """
 
     terms: np.ndarray
     range_best: np.ndarray
     postings: list[Postings]
+    owners: list[int]
     ids: list
+    lengths: list[int]
     parts: list[tuple[np.ndarray, np.ndarray]]
 
 
@@ -67,32 +75,40 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return np.unique(window_hashes(words, min(SHINGLE, len(words)))) if len(words) else words
 
 
+def pieces(words: np.ndarray) -> list[np.ndarray]:
+    """Evenly spread runs of at most ``PIECE`` words that cover all ``words`` and overlap by half or more."""
+    last = max(0, len(words) - PIECE)
+    return [words[k : k + PIECE] for k in np.linspace(0, last, 1 - (-last // (PIECE // 2))).astype(int)]
+
+
 def build_index(ids: list, questions: pa.Array, answers: pa.Array, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
-    """Index the items' words. Weights are BM25 weights as shares of what the whole item would score."""
+    """Index the items' words. Weights are BM25 weights as shares of what a whole piece would score."""
     parts = list(zip(plain_words(questions), plain_words(answers), strict=True))
     words = [np.concatenate(p) for p in parts]
     mean = max(1.0, sum(map(len, words)) / max(1, len(words)))
     terms, seen = np.unique(np.concatenate([np.unique(w) for w in words] or [np.zeros(0, np.uint64)]), return_counts=True)
     rarity = np.log1p((len(words) - seen + 0.5) / (seen + 0.5))
     lists: list[tuple[list[int], list[float]]] = [([], []) for _ in terms]
-    for item, own in enumerate(words):
+    split = [(item, piece) for item, own in enumerate(words) for piece in pieces(own)]
+    for number, (_, own) in enumerate(split):
         if len(own):
             used, counts = np.unique(own, return_counts=True)
             places = np.searchsorted(terms, used)
             weights = rarity[places] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * len(own) / mean))
             for place, weight in zip(places, weights / weights.sum(), strict=True):
-                lists[place][0].append(item)
+                lists[place][0].append(number)
                 lists[place][1].append(float(weight))
     postings = [Postings(i, w, [max(w[k : k + BLOCK]) for k in range(0, len(w), BLOCK)], max(w)) for i, w in lists]
-    ranges = max(1, min(RANGES, len(words) // 2))
+    ranges = max(1, min(RANGES, len(split) // 2))
     range_best = np.zeros((len(terms), ranges), np.float32)
     for row, p in zip(range_best, postings, strict=True):
-        np.maximum.at(row, np.array(p.items) * ranges // len(words), p.weights)
-    return ItemIndex(terms, range_best, postings, ids, [(shingles(q), shingles(a)) for q, a in parts])
+        np.maximum.at(row, np.array(p.items) * ranges // len(split), p.weights)
+    return ItemIndex(terms, range_best, postings, [item for item, _ in split], ids, [len(w) for w in words],
+                     [(shingles(q), shingles(a)) for q, a in parts])
 
 
 def retrieve(index: ItemIndex, terms: list[int], threshold: float) -> list[tuple[int, float]]:
-    """All items whose summed weights over the distinct ``terms`` reach ``threshold``, with their scores."""
+    """All pieces whose summed weights over the distinct ``terms`` reach ``threshold``, with their scores."""
     cursors = [[index.postings[t].items[0], 0, index.postings[t]] for t in terms]
     found = []
     while cursors:
@@ -108,7 +124,7 @@ def retrieve(index: ItemIndex, terms: list[int], threshold: float) -> list[tuple
             break
         while last + 1 < len(cursors) and cursors[last + 1][0] == pivot:
             last += 1
-        blocks, until = 0.0, cursors[last + 1][0] if last + 1 < len(cursors) else len(index.ids)
+        blocks, until = 0.0, cursors[last + 1][0] if last + 1 < len(cursors) else len(index.owners)
         for cursor in cursors[: last + 1]:
             place = bisect_left(cursor[2].items, pivot, cursor[1])
             if place < len(cursor[2].items):
@@ -124,7 +140,7 @@ def retrieve(index: ItemIndex, terms: list[int], threshold: float) -> list[tuple
             if score >= threshold - 1e-12:
                 found.append((pivot, score))
             until = pivot + 1
-        for cursor in cursors[: last + 1]:  # no item before ``until`` can reach the threshold any more
+        for cursor in cursors[: last + 1]:  # no piece before ``until`` can reach the threshold any more
             cursor[1] = bisect_left(cursor[2].items, max(until, pivot + 1), cursor[1])
             cursor[0] = cursor[2].items[cursor[1]] if cursor[1] < len(cursor[2].items) else -1
         cursors = [c for c in cursors if c[0] >= 0]
@@ -141,7 +157,7 @@ def overlap(part: np.ndarray, around: np.ndarray, words: np.ndarray) -> float:
 
 def possible_passages(index: ItemIndex, place: np.ndarray, known: np.ndarray, begin: np.ndarray, row: np.ndarray,
                       threshold: float) -> np.ndarray:
-    """Passages for which some range of items may hold one that reaches the threshold.
+    """Passages for which some range of pieces may hold one that reaches the threshold.
 
     A passage is the half that begins at ``begin`` and the next one of the same
     row. Its bound in a range is the sum of its words' best weights there.
@@ -174,15 +190,17 @@ def find_items(index: ItemIndex, texts: pa.Array, threshold: float, repeated: fl
             terms = np.unique(place[span][known[span]])
             if index.range_best.take(terms, axis=0).sum(0).max() < threshold - 1e-4:  # without repeated words
                 continue
-            hits = retrieve(index, terms.tolist(), threshold)
-            if hits:
-                near = words[max(firsts[row[k]], begin[k] - PASSAGE) : min(firsts[row[k] + 1], begin[k] + 2 * PASSAGE)]
-                runs = window_hashes(near, SHINGLE)
-            for item, score in hits:
-                shares = [overlap(part, runs, near) for part in index.parts[item]]
+            best = {}
+            for piece, score in retrieve(index, terms.tolist(), threshold):
+                best[index.owners[piece]] = max(score, best.get(index.owners[piece], 0))
+            for item, score in best.items():
                 pair = (first + int(row[k]), item)
-                if min(shares) >= repeated and score > found.get(pair, (0,))[0]:
-                    found[pair] = (score, *shares)
+                if score > found.get(pair, (0,))[0]:
+                    margin = max(PASSAGE, index.lengths[item])  # the passage may hold the item's first or last words
+                    near = words[max(firsts[row[k]], begin[k] - margin) : min(firsts[row[k] + 1], begin[k] + PASSAGE + margin)]
+                    shares = [overlap(part, window_hashes(near, SHINGLE), near) for part in index.parts[item]]
+                    if min(shares) >= repeated:
+                        found[pair] = (score, *shares)
     return found
 
 
@@ -191,8 +209,8 @@ def contaminated(docs: DataFrame, items: DataFrame, text: str = "text", key: str
                  shard_bytes: int = 8_000_000) -> DataFrame:
     """Pairs of a document and a benchmark item it repeats: both keys, ``score`` and the two overlaps.
 
-    ``threshold`` is the share of an item's own BM25 score that a passage must
-    reach, ``repeated`` the share of five-word runs of the question and of the
+    ``threshold`` is the share of its own BM25 score that a passage must reach
+    for an item, or for a piece of a long one, ``repeated`` the share of five-word runs of the question and of the
     answer that must be near it. Larger benchmarks are split into shards of
     about ``shard_bytes``, so that an index never outgrows a broadcast. Null
     and empty texts and items match nothing.

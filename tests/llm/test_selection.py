@@ -36,6 +36,18 @@ def test_leaks_are_found_inside_long_documents(spark, odd_documents, no_document
     assert decontaminate.contaminated(docs, split.where("false")).count() == 0
 
 
+def test_copies_of_long_items_are_found_at_any_place():
+    import pyarrow as pa
+    words = [f"w{k}" for k in range(900)]
+    for length in (34, 64, 110, 200, 450):
+        item = words[:length]
+        index = decontaminate.build_index([1], pa.array([" ".join(item[: length * 4 // 5])]), pa.array([" ".join(item[length * 4 // 5 :])]))
+        texts = pa.array([" ".join([*words[500 : 500 + k], *item, *words[600:800]]) for k in range(0, 70, 3)])
+        assert {row for row, _ in decontaminate.find_items(index, texts, 0.6, 0.75)} == set(range(len(texts)))
+        halves = pa.array([" ".join(item[: length // 2]), " ".join(item[length // 2 :])])
+        assert not decontaminate.find_items(index, halves, 0.6, 0.75)
+
+
 def test_retrieval_equals_scoring_every_item():
     import pyarrow as pa
     rng = np.random.default_rng(5)
