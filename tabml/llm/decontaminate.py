@@ -47,7 +47,7 @@ class Postings:
 class ItemIndex:
     """Terms in order, their best weights in each range of pieces, and their postings; each piece's item.
 
-    ``parts`` is what each item's question and answer consist of, ``lengths`` its words.
+    ``parts`` are the words of each item's question and answer.
     """
 
     terms: np.ndarray
@@ -55,7 +55,6 @@ class ItemIndex:
     postings: list[Postings]
     owners: list[int]
     ids: list
-    lengths: list[int]
     parts: list[tuple[np.ndarray, np.ndarray]]
 
 
@@ -103,8 +102,7 @@ def build_index(ids: list, questions: pa.Array, answers: pa.Array, k1: float = 1
     range_best = np.zeros((len(terms), ranges), np.float32)
     for row, p in zip(range_best, postings, strict=True):
         np.maximum.at(row, np.array(p.items) * ranges // len(split), p.weights)
-    return ItemIndex(terms, range_best, postings, [item for item, _ in split], ids, [len(w) for w in words],
-                     [(shingles(q), shingles(a)) for q, a in parts])
+    return ItemIndex(terms, range_best, postings, [item for item, _ in split], ids, parts)
 
 
 def retrieve(index: ItemIndex, terms: list[int], threshold: float) -> list[tuple[int, float]]:
@@ -147,12 +145,44 @@ def retrieve(index: ItemIndex, terms: list[int], threshold: float) -> list[tuple
     return found
 
 
-def overlap(part: np.ndarray, around: np.ndarray, words: np.ndarray) -> float:
-    """Share of a question's or answer's runs of words that the text around a passage repeats; 1 for an empty part."""
+def repeated_in_order(part: np.ndarray, around: np.ndarray) -> float:
+    """Share of a part's words left after the fewest edits that turn it into some stretch of ``around``.
+
+    A changed, missing or added word is one edit. The columns of the table of
+    edit distances are kept as bits of whole numbers (Myers' algorithm).
+    """
+    places: dict[int, int] = {}
+    for k, word in enumerate(part.tolist()):
+        places[word] = places.get(word, 0) | 1 << k
+    every, last = (1 << len(part)) - 1, 1 << (len(part) - 1)
+    more, less, edits = every, 0, len(part)
+    fewest = edits
+    for word in around.tolist():
+        same = places.get(word, 0)
+        across = (((same & more) + more) ^ more) | same
+        up, down = less | (every & ~(across | more)), more & across
+        edits += bool(up & last) - bool(down & last)
+        fewest = min(fewest, edits)
+        up, down, same = up << 1 & every, down << 1 & every, same | less
+        more, less = down | (every & ~(same | up)), up & same
+    return 1 - fewest / len(part)
+
+
+def overlap(part: np.ndarray, around: np.ndarray) -> float:
+    """Share of a question or answer that the text around a passage repeats; 1 for an empty part.
+
+    It counts words in order or runs of five words, whichever gives more: an
+    edit costs one word, and sentences may have moved.
+    """
     if not len(part):
         return 1.0
-    return float(np.isin(part, around).mean()) if len(part) > 1 else float(
-        any(np.isin(part, window_hashes(words, n)).any() for n in range(1, SHINGLE + 1)))
+    runs = float(np.isin(shingles(part), window_hashes(around, SHINGLE)).mean()) if len(part) >= SHINGLE else 0.0
+    return runs if runs == 1 else max(runs, repeated_in_order(part, around))
+
+
+def enough(part: np.ndarray, share: float, repeated: float) -> bool:
+    """Whether ``share`` of a part reaches ``repeated`` in whole words, rounded down; one or two words must all be there."""
+    return round(share * len(part), 6) >= max(min(len(part), 2), int(repeated * len(part)))
 
 
 def possible_passages(index: ItemIndex, place: np.ndarray, known: np.ndarray, begin: np.ndarray, row: np.ndarray,
@@ -196,10 +226,10 @@ def find_items(index: ItemIndex, texts: pa.Array, threshold: float, repeated: fl
             for item, score in best.items():
                 pair = (first + int(row[k]), item)
                 if score > found.get(pair, (0,))[0]:
-                    margin = max(PASSAGE, index.lengths[item])  # the passage may hold the item's first or last words
+                    margin = max(PASSAGE, sum(map(len, index.parts[item])))  # the passage may hold the item's first or last words
                     near = words[max(firsts[row[k]], begin[k] - margin) : min(firsts[row[k] + 1], begin[k] + PASSAGE + margin)]
-                    shares = [overlap(part, window_hashes(near, SHINGLE), near) for part in index.parts[item]]
-                    if min(shares) >= repeated:
+                    shares = [overlap(part, near) for part in index.parts[item]]
+                    if all(enough(part, share, repeated) for part, share in zip(index.parts[item], shares, strict=True)):
                         found[pair] = (score, *shares)
     return found
 
@@ -210,10 +240,10 @@ def contaminated(docs: DataFrame, items: DataFrame, text: str = "text", key: str
     """Pairs of a document and a benchmark item it repeats: both keys, ``score`` and the two overlaps.
 
     ``threshold`` is the share of its own BM25 score that a passage must reach
-    for an item, or for a piece of a long one, ``repeated`` the share of five-word runs of the question and of the
-    answer that must be near it. Larger benchmarks are split into shards of
-    about ``shard_bytes``, so that an index never outgrows a broadcast. Null
-    and empty texts and items match nothing.
+    for an item, or for a piece of a long one, ``repeated`` the share of the question and of the answer that must
+    be near it. Larger benchmarks are split into shards of about
+    ``shard_bytes``, so that an index never outgrows a broadcast. Null and
+    empty texts and items match nothing.
     """
     size = F.coalesce(F.octet_length(question), F.lit(0)) + F.coalesce(F.octet_length(answer), F.lit(0))
     shards = -(-(items.agg(F.sum(size)).first()[0] or 1) // shard_bytes)

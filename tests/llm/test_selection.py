@@ -48,6 +48,31 @@ def test_copies_of_long_items_are_found_at_any_place():
         assert not decontaminate.find_items(index, halves, 0.6, 0.75)
 
 
+def test_copies_with_changed_words_are_found():
+    import pyarrow as pa
+    words = [f"w{k}" for k in range(300)]
+    for length, most in ((15, 1), (30, 2), (59, 2), (120, 2)):
+        item, cut = words[:length], length * 4 // 5
+        index = decontaminate.build_index([1], pa.array([" ".join(item[:cut])]), pa.array([" ".join(item[cut:])]))
+        changed = [{a, b} for a in range(length) for b in {a, a + most - 1} if b < length]
+        texts = pa.array([" ".join([*words[200:240], *("other" if k in c else w for k, w in enumerate(item)), *words[240:]]) for c in changed])
+        assert {row for row, _ in decontaminate.find_items(index, texts, 0.6, 0.75)} == set(range(len(texts)))
+        other_answer = pa.array([" ".join([*item[:cut], *words[240:]])])
+        assert not decontaminate.find_items(index, other_answer, 0.6, 0.75)
+
+
+def test_words_in_order_equal_the_table_of_edits():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        part, around = (rng.integers(0, 4, n).astype(np.uint64) for n in rng.integers(1, 12, 2))
+        row = [0] * (len(around) + 1)
+        for k, word in enumerate(part, 1):
+            above, row = row, [k]
+            for j, other in enumerate(around, 1):
+                row.append(min(above[j - 1] + (word != other), above[j] + 1, row[-1] + 1))
+        assert abs(decontaminate.repeated_in_order(part, around) - (1 - min(row) / len(part))) < 1e-9
+
+
 def test_retrieval_equals_scoring_every_item():
     import pyarrow as pa
     rng = np.random.default_rng(5)
