@@ -33,26 +33,30 @@ def encoder(definition: str) -> Callable[[str], list[int]]:
 
     A byte-level vocabulary whose ids follow its merge order means the same to
     ``tiktoken``, which gives the same ids several times faster. Any other
-    file is left to ``tokenizers``. Special tokens' strings are ordinary text.
+    file is left to ``tokenizers``. Where a text holds the string of one of the
+    file's added tokens, it gets that token's id.
     """
     spec = json.loads(definition)
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     model, split = spec["model"], spec.get("pre_tokenizer") or {}
-    special = {t["content"] for t in spec.get("added_tokens", [])}
+    tokens = spec.get("added_tokens") or []
+    added = {t["content"]: t["id"] for t in tokens}
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as themselves; the others follow 255
     as_char = {b: chr(b) for b in visible} | {
         b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in set(visible))}
     as_byte = {c: b for b, c in as_char.items()}
     merges = [m.split(" ") if isinstance(m, str) else m for m in model.get("merges", [])]
-    vocab = {k: v for k, v in model.get("vocab", {}).items() if k not in special}
+    vocab = {k: v for k, v in model.get("vocab", {}).items() if k not in added}
     plain = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
              and spec.get("normalizer") is None and not model.get("ignore_merges")
+             and not any(t.get("lstrip") or t.get("rstrip") or t.get("single_word") for t in tokens)
+             and not any(a != b and a in b for a in added for b in added)
              and [vocab.get(a + b) for a, b in merges] == [*range(256, 256 + len(merges))])
     if not plain:
         return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
     ranks = {bytes(as_byte[c] for c in token): rank for token, rank in vocab.items()}
-    return tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    return lambda text: encoding.encode(text, allowed_special="all")
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, text: str = "text", key: str = "doc_id", length: int = 1024,

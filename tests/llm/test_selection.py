@@ -88,7 +88,9 @@ def test_retrieval_equals_scoring_every_item():
 
 
 def test_packing_is_a_round_trip(spark, odd_documents, no_documents):
-    docs = odd_documents.where("doc_id is not null")
+    # made-up texts that hold the string of the vocabulary's end token
+    marked = [(100, "one<|endoftext|>two"), (101, "<|endoftext|>"), (102, "a  <|endoftext|><|endoftext|> \n b <|endoftext |>")]
+    docs = odd_documents.where("doc_id is not null").select("doc_id", "text").union(spark.createDataFrame(marked, "doc_id long, text string"))
     packed = packing.pack(packing.token_pieces(docs, tokenizer_file(), with_ids=True)).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for row in docs.collect():
