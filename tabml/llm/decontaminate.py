@@ -10,15 +10,17 @@ question and its answer.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tabml.llm.text import chunks, window_hashes, word_bounds, word_hashes
+from tabml.session import ensure_checkpoint_dir
 
 #: Words in a passage, and from one passage's start to the next one's.
 PASSAGE, STRIDE = 64, 32
@@ -80,20 +82,36 @@ def pieces(words: np.ndarray) -> list[np.ndarray]:
     return [words[k : k + PIECE] for k in np.linspace(0, last, 1 - (-last // (PIECE // 2))).astype(int)]
 
 
-def build_index(ids: list, questions: pa.Array, answers: pa.Array, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
-    """Index the items' words. Weights are BM25 weights as shares of what a whole piece would score."""
+@dataclass
+class Frequencies:
+    """How many items there are, their mean length in words, and how many of them have each of the sorted ``terms``."""
+
+    items: int
+    mean: float
+    terms: np.ndarray
+    seen: np.ndarray
+
+
+def build_index(ids: list, questions: pa.Array, answers: pa.Array, k1: float = 1.2, b: float = 0.75,
+                frequencies: Frequencies | None = None) -> ItemIndex:
+    """Index the items' words. Weights are BM25 weights as shares of what a whole piece would score.
+
+    If the items are only some of a benchmark's, ``frequencies`` are those of all.
+    """
     parts = list(zip(plain_words(questions), plain_words(answers), strict=True))
     words = [np.concatenate(p) for p in parts]
-    mean = max(1.0, sum(map(len, words)) / max(1, len(words)))
+    total, mean = len(words), sum(map(len, words)) / max(1, len(words))
     terms, seen = np.unique(np.concatenate([np.unique(w) for w in words] or [np.zeros(0, np.uint64)]), return_counts=True)
-    rarity = np.log1p((len(words) - seen + 0.5) / (seen + 0.5))
+    if frequencies:
+        total, mean, seen = frequencies.items, frequencies.mean, frequencies.seen[np.searchsorted(frequencies.terms, terms)]
+    rarity = np.log1p((total - seen + 0.5) / (seen + 0.5))
     lists: list[tuple[list[int], list[float]]] = [([], []) for _ in terms]
     split = [(item, piece) for item, own in enumerate(words) for piece in pieces(own)]
     for number, (_, own) in enumerate(split):
         if len(own):
             used, counts = np.unique(own, return_counts=True)
             places = np.searchsorted(terms, used)
-            weights = rarity[places] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * len(own) / mean))
+            weights = rarity[places] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * len(own) / max(1.0, mean)))
             for place, weight in zip(places, weights / weights.sum(), strict=True):
                 lists[place][0].append(number)
                 lists[place][1].append(float(weight))
@@ -234,6 +252,30 @@ def find_items(index: ItemIndex, texts: pa.Array, threshold: float, repeated: fl
     return found
 
 
+def shard_frequencies(items: DataFrame, question: str, answer: str, shard: Column) -> Callable[[int], Frequencies]:
+    """Counts over all items, worked out once; the function returned fetches those of one shard's words."""
+    def run(batches):
+        for batch in batches:
+            words = [np.concatenate(p) for p in zip(plain_words(batch.column(1)), plain_words(batch.column(2)), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(w) for w in words], pa.int64()),
+                 pa.array([np.unique(w).view(np.int64) for w in words], pa.list_(pa.int64()))], names=["shard", "length", "terms"])
+
+    ensure_checkpoint_dir(items.sparkSession)
+    counted = items.select(shard.cast("long"), question, answer).mapInArrow(run, "shard long, length long, terms array<long>")
+    total, mean = counted.agg(F.count("*"), F.avg("length")).first()
+    seen = counted.select("shard", F.explode("terms").alias("term")).groupBy("term", "shard").count().groupBy("term").agg(
+        F.sum("count").alias("seen"), F.collect_list("shard").alias("shards")).checkpoint()
+
+    def of_shard(number: int) -> Frequencies:
+        own = seen.where(F.array_contains("shards", F.lit(number).cast("long"))).select("term", "seen").toArrow()
+        terms, counts = own.column(0).to_numpy().view(np.uint64), own.column(1).to_numpy()
+        order = np.argsort(terms)
+        return Frequencies(total, mean, terms[order], counts[order])
+
+    return of_shard
+
+
 def contaminated(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id", item: str = "item_id",
                  question: str = "question", answer: str = "answer", threshold: float = 0.6, repeated: float = 0.75,
                  shard_bytes: int = 8_000_000) -> DataFrame:
@@ -249,10 +291,12 @@ def contaminated(docs: DataFrame, items: DataFrame, text: str = "text", key: str
     shards = -(-(items.agg(F.sum(size)).first()[0] or 1) // shard_bytes)
     schema = StructType([docs.schema[key], StructField(item, items.schema[item].dataType), StructField("score", DoubleType()),
                          StructField("question_overlap", DoubleType()), StructField("answer_overlap", DoubleType())])
-    parts = None
+    parts, own = None, F.pmod(F.xxhash64(item, question, answer), F.lit(shards))
+    frequencies = shard_frequencies(items, question, answer, own) if shards > 1 else lambda _: None
     for shard in range(shards):
-        rows = items.where(F.pmod(F.xxhash64(item, question, answer), F.lit(shards)) == shard).select(item, question, answer).toArrow()
-        index = build_index(rows.column(0).to_pylist(), rows.column(1).combine_chunks(), rows.column(2).combine_chunks())
+        rows = items.where(own == shard).select(item, question, answer).toArrow()
+        index = build_index(rows.column(0).to_pylist(), rows.column(1).combine_chunks(), rows.column(2).combine_chunks(),
+                            frequencies=frequencies(shard))
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def run(batches, shared=shared):

@@ -36,6 +36,16 @@ def test_leaks_are_found_inside_long_documents(spark, odd_documents, no_document
     assert decontaminate.contaminated(docs, split.where("false")).count() == 0
 
 
+def test_scores_do_not_depend_on_the_number_of_shards(spark):
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"t{k}" for k in rng.zipf(1.3, 20 + n) % 400) for n in range(40)]
+    items = decontaminate.split_items(spark.createDataFrame(list(enumerate(texts)), "item_id long, text string"))
+    docs = spark.createDataFrame([(k, " ".join(t.split()[: len(t.split()) - 2])) for k, t in enumerate(texts)], "doc_id long, text string")
+    one, several = ({(r.doc_id, r.item_id): round(r.score, 9) for r in decontaminate.contaminated(docs, items, shard_bytes=size).collect()}
+                    for size in (8_000_000, 1000))
+    assert one == several and len(one) > 20
+
+
 def test_copies_of_long_items_are_found_at_any_place():
     import pyarrow as pa
     words = [f"w{k}" for k in range(900)]
