@@ -7,17 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm import byterepeats, decontaminate, langid, ngramjoin, packing, quality, toxicity, urlfilter, vectorjoin, wordrepeats
+from tabml.llm import (
+    alignment, bagsearch, byterepeats, decontaminate, langid, ngramjoin, packing, quality, tokenfiles, toxicity, urlfilter, vectorjoin, wordrepeats,
+)
 from tabml.llm.frames import held_out
+from tabml.session import new_folder
 from tabml.sources.tables import read_table
 
 #: Rules for URLs, by host and path; the longest one that fits decides.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
-def tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's file in the folder that ``TOKENIZER_DIR`` names, by default the byte-level vocabulary."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +86,20 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier one has."""
     return byterepeats.remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=50, with_text=False)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens, groups and links of every document under the byte-level and the piece vocabulary."""
+    return alignment.align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, as read back from the files that hold them."""
+    path = new_folder(spark, "token-files")
+    tokenfiles.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return tokenfiles.with_checksums(tokenfiles.read_tokens(spark, path)).withColumnRenamed("key", "doc_id")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return bagsearch.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
