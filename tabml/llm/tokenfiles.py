@@ -30,7 +30,7 @@ from tabml.llm.vocabulary import byte_characters
 from tabml.session import broadcast_if_small
 
 #: Bytes of text that are encoded at a time; a single longer text is taken whole.
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 23
 #: Words whose ids are remembered; the memory starts anew beyond that.
 REMEMBERED_WORDS = 1_000_000
 
@@ -46,7 +46,7 @@ class Memory:
     def look_up(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The strings' ids end to end, and the number of ids of each string."""
         coded = strings.dictionary_encode()
-        values = coded.dictionary.to_pylist()
+        values = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         places = np.array([self.known.get(v, -1) for v in values], np.int64)
         new = np.flatnonzero(places < 0)
         if len(new):
