@@ -32,7 +32,7 @@ from tabml.llm.vocabulary import by_id, byte_level_tokens, piece_bytes
 from tabml.session import new_folder
 
 #: Bytes of text that are aligned at a time; a single longer text is taken whole.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 19
 #: Bytes of text whose pairs of ids are counted together.
 CHUNK_BYTES = 1 << 24
 PAIR = 1 << 32
