@@ -30,10 +30,10 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
 def psi_from_body(body: Column | str) -> Column:
     """The psi value of one report's JSON text, by the gate's rules."""
     b = F.col(body) if isinstance(body, str) else body
-    # As the only element of an array, text behind the object no longer goes unnoticed.
-    listed = F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<map<string,string>>",
+    # In an array before a marker, text behind the object does not go unnoticed: it hides the marker or adds an element.
+    listed = F.from_json(F.concat(F.lit("["), b, F.lit(', {"last": "1"}]')), "array<map<string,string>>",
                          {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
-    parsed = F.when(F.size(listed) == 1, listed[0])
+    parsed = F.when((F.size(listed) == 2) & (F.get(listed, 1)["last"] == "1"), listed[0])
     raw = strip_space(F.try_element_at(parsed, F.lit("psi")))
     # Bare NaN/Infinity tokens come back as quoted text; so does a string value.
     t = F.regexp_replace(raw, r'^"(.*)"$', "$1")

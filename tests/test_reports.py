@@ -70,6 +70,7 @@ def test_stored_reports_match_python_json(spark, data_root):
 
 
 def test_bodies_that_are_not_one_json_object_have_no_value(spark):
-    bodies = ["{'psi': 0.3}", '{"psi": 0.3} x', '{"psi": 0.3},{"psi": 0.3}', '{"psi": 0.3}']
+    # Made-up report bodies, all but the last broken on purpose.
+    bodies = ["{'psi': 0.3}", '{"psi": 0.3} x', '{"psi": 0.3},{"psi": 0.3}', '{"psi": 0.3}]', '{"psi": 0.3}] junk', '[{"psi": 0.3}]', "", "7", '{"psi": 0.3} ']
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
-    assert [r[0] for r in df.select(psi_from_body("body")).collect()] == [None, None, None, 0.3]
+    assert [r[0] for r in df.select(psi_from_body("body")).collect()] == [None] * 8 + [0.3]
