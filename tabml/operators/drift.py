@@ -8,9 +8,9 @@ counted (they are reported as ``n_out_of_range``). Null and non-finite values
 are ignored on both sides.
 
 Work at scale: the baseline is scanned once for its range and once for its
-counts, the current sample once. The range is one row per feature; it is
-collected and the edges enter the plan as literals, so a value's bin is a
-handful of comparisons inside generated code. Counts are aggregated map-side
+counts, the current sample once. The range is one row per feature; each value
+is joined with its feature's edges by a broadcast, so its bin is a handful of
+comparisons inside generated code. Counts are aggregated map-side
 before the shuffle, so a hot feature or bin costs nothing extra. Everything
 after the counts is a table of ``features x bins`` rows.
 """
@@ -59,23 +59,14 @@ def bin_edges(lo: float, hi: float, bins: int = DEFAULT_BINS) -> list[float]:
     return [lo + i * width for i in range(bins)] + [hi]
 
 
-def _literal_map(pairs: list[tuple[object, Column]]) -> Column:
-    flat: list[Column] = []
-    for k, v in pairs:
-        flat += [F.lit(k), v]
-    return F.create_map(*flat)
+def _bin_of(value: str, bins: int) -> Column:
+    """Zero-based bin of a value under ``_edges``, -1 outside of them.
 
-
-def _bin_of(value: Column, inner_edges: Column, n_inner: int) -> Column:
-    """Number of inner edges at or below the value: the zero-based bin.
-
-    Unrolled into one comparison per edge (the bin count is fixed when the
-    plan is built), so no lambda runs per value.
+    One comparison for each inner edge (the bin count is fixed when the plan is
+    built), so no lambda runs per value.
     """
-    total = F.lit(0)
-    for i in range(1, n_inner + 1):
-        total = total + F.when(value >= F.element_at(inner_edges, i), 1).otherwise(0)
-    return total
+    above = " + ".join(["0", *(f"if({value} >= _edges[{i}], 1, 0)" for i in range(1, bins))])
+    return F.expr(f"if({value} between _edges[0] and _edges[{bins}], {above}, -1)")
 
 
 def aligned_histograms(baseline: DataFrame, current: DataFrame, key: str = "column_name",
@@ -87,9 +78,8 @@ def aligned_histograms(baseline: DataFrame, current: DataFrame, key: str = "colu
     ``(cohort..., key, value)`` rows, so one call can compare many current
     samples (for example every extract day) with one baseline.
 
-    The baseline range is one row per feature; it is collected and the edges enter the plan as
-    literals, so binning is a projection and the baseline is read twice in
-    all, the current sample once.
+    The baseline range is one row per feature, so its edges are broadcast. The
+    baseline is read twice in all, the current sample once.
 
     Output: ``cohort..., key, bin, lower, upper, n_baseline, n_current,
     share_baseline, share_current, n_out_of_range`` with all bins present.
@@ -112,17 +102,11 @@ def aligned_histograms(baseline: DataFrame, current: DataFrame, key: str = "colu
         return grid.select(*[F.lit(None).alias(c) for c in cohort], key, "bin", "lower", "upper",
                            *[F.lit(None).cast(t).alias(c) for c, t in out_cols])
 
-    inner = _literal_map([(k, F.array(*[F.lit(x) for x in e[1:-1]])) for k, e in edges.items()])
-    lo = _literal_map([(k, F.lit(e[0])) for k, e in edges.items()])
-    hi = _literal_map([(k, F.lit(e[-1])) for k, e in edges.items()])
-    x = F.col(value)
+    # One row a feature: each value meets the edges of its feature once, without a shuffle.
+    by_feature = F.broadcast(spark.createDataFrame(list(edges.items()), f"{key} {key_type}, _edges array<double>"))
 
     def binned(df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-        k = F.col(key)
-        in_range = (x >= F.try_element_at(lo, k)) & (x <= F.try_element_at(hi, k))
-        return (df.where(finite(value) & F.try_element_at(lo, k).isNotNull())
-                .select(*keep, key, F.when(in_range, _bin_of(x, F.try_element_at(inner, k), bins - 1))
-                        .otherwise(F.lit(-1)).alias("bin")))
+        return df.where(finite(value)).join(by_feature, key).select(*keep, key, _bin_of(value, bins).alias("bin"))
 
     b_counts = (binned(baseline, ()).groupBy(key, "bin")
                 .agg(F.count(F.lit(1)).alias("n_baseline")))

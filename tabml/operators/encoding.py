@@ -79,10 +79,8 @@ def _lookup(value: Column, levels: list[str], default: float) -> Column:
     """Index of ``value`` in ``levels``, ``default`` when unseen or null."""
     if not levels:
         return F.lit(default)
-    pairs = []
-    for i, v in enumerate(levels):
-        pairs += [F.lit(v), F.lit(float(i))]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), value), F.lit(default))
+    places = F.from_json(F.lit(json.dumps({v: i for i, v in enumerate(levels)})), "map<string,double>")  # one constant in the plan
+    return F.coalesce(F.try_element_at(places, value), F.lit(default))
 
 
 @dataclass
@@ -141,6 +139,13 @@ class FittedEncoder:
             out.append((len(out), name, None, "scaled", name))
         return out
 
+    def parts(self) -> list[dict]:
+        """One entry a column in layout order, as a registry keeps the encoding of a training run."""
+        columns = [(c, "one_hot", v, 0.0, 1.0) for c, v in self.one_hot.items()]
+        columns += [(c, "ordinal", v, 0.0, 1.0) for c, v in self.ordinal.items()]
+        columns += [(c, "scaled", [], mean or 0.0, std if std and std == std else 0.0) for c, _, mean, std in self.numeric]
+        return [dict(zip(("position", "column_name", "kind", "levels", "mean", "std"), (k, *c), strict=True)) for k, c in enumerate(columns)]
+
     # -- storage ---------------------------------------------------------
     def to_json(self) -> str:
         return json.dumps({"one_hot": self.one_hot, "ordinal": self.ordinal,
