@@ -154,14 +154,14 @@ def churn_feature_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_feature_job(spark: SparkSession, raw: DataFrame, train_path: str, test_path: str,
-                    transform_path: str | None = None) -> FeatureTables:
+                    transform_path: str | None = None, spec: FeatureSpec = DEFAULT_SPEC) -> FeatureTables:
     """Write the train and test feature tables (replacing earlier output) and the transform.
 
     The encoded rows feed both writes, so they are kept (memory, then disk)
     for the two writes and released afterwards; a lost block is recomputed
     from its lineage.
     """
-    ft = build_feature_tables(raw)
+    ft = build_feature_tables(raw, spec)
     ft.rows = ft.rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(ft.train, train_path)
@@ -249,7 +249,7 @@ def daily_churn_training(spark: SparkSession, data_dir: str) -> DataFrame:
         "auc_roc double, auc_pr double")
 
 
-def _report_worst_slot(spark: SparkSession, slots: DataFrame, ws: Workspace) -> dict:
+def report_worst_slot(spark: SparkSession, slots: DataFrame, ws: Workspace) -> dict:
     """The largest slot PSI and its slot, after writing the report and the run log."""
     worst = (slots.where(F.col("psi").isNotNull() & ~F.isnan("psi"))
              .orderBy(F.desc("psi"), F.asc("slot")).select("slot", "psi").first())
@@ -260,12 +260,34 @@ def _report_worst_slot(spark: SparkSession, slots: DataFrame, ws: Workspace) ->
     return {"psi": psi, "worst_slot": worst["slot"] if worst else None}
 
 
+def feature_table_width(features: DataFrame) -> int | None:
+    """Slots of every row of a feature table, None if it has no rows; rows that differ in width are an error."""
+    low, high = features.agg(F.min(F.size("features")), F.max(F.size("features"))).first()
+    if low != high:
+        raise ValueError(f"a feature table has rows of {low} and of {high} slots")
+    return low
+
+
+def feature_table_psi(spark: SparkSession, baseline_path: str, current_path: str) -> DataFrame:
+    """PSI of every slot between two stored feature tables, with the values counted on each side.
+
+    A feature table has an array column ``features``; rows without it are
+    ignored. Tables of different widths are an error, since their slots do not
+    mean the same. Row order and file layout do not matter.
+    """
+    base, cur = (spark.read.parquet(path).where(F.col("features").isNotNull()) for path in (baseline_path, current_path))
+    widths = [w for w in (feature_table_width(base), feature_table_width(cur)) if w is not None]
+    if len(set(widths)) > 1:
+        raise ValueError(f"the baseline table has {widths[0]} slots, the current one {widths[1]}")
+    every = spark.range(max(widths, default=0)).select(F.col("id").cast("int").alias("slot"))
+    return drift.psi(drift.aligned_histograms(drift.slots_long(base), drift.slots_long(cur), key="slot"), key="slot", expected=every)
+
+
 def feature_table_drift(spark: SparkSession, baseline_path: str, current_path: str,
                         workspace: Workspace | None = None) -> dict:
-    """Largest per-slot PSI between two stored feature tables; writes the report."""
-    base, cur = (drift.slots_long(spark.read.parquet(path)) for path in (baseline_path, current_path))
-    slots = drift.psi(drift.aligned_histograms(base, cur, key="slot"), key="slot")
-    return _report_worst_slot(spark, slots, workspace or Workspace.create(spark))
+    """Largest per-slot PSI between two stored feature tables of the same width; writes the report."""
+    slots = feature_table_psi(spark, baseline_path, current_path)
+    return report_worst_slot(spark, slots, workspace or Workspace.create(spark))
 
 
 def drift_check(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> dict:
@@ -274,7 +296,7 @@ def drift_check(spark: SparkSession, data_dir: str, workspace: Workspace | None
     ws = workspace or Workspace.create(spark)
     first, last, base, cur = baseline_and_latest(spark, data_dir)
     enc, p = slot_drift(base, cur)
-    return {"baseline_date": first, "current_date": last, **_report_worst_slot(spark, p, ws), "n_slots": enc.width}
+    return {"baseline_date": first, "current_date": last, **report_worst_slot(spark, p, ws), "n_slots": enc.width}
 
 
 def drift_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:

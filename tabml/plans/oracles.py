@@ -19,6 +19,7 @@ _PARTS = {
     "__AREAS__": "score_areas",
     "__MODELS__": "resolved_models",
     "__SERVED__": "served_rows",
+    "__MARGINS__": "stored_margins",
 }
 
 

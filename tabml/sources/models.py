@@ -19,6 +19,8 @@ from pyspark.sql.utils import AnalysisException
 
 REGISTRY_SCHEMA = ("name string, version string, tags map<string,string>, created_at timestamp, "
                    "run_id string, source string, coefficients array<double>, intercept double")
+TRANSFORMS_SCHEMA = ("run_id string, position int, column_name string, kind string, levels array<string>, "
+                     "mean double, std double")
 STORED_MODEL_SCHEMA = "coefficients array<double>, intercept double, name string, version string"
 
 
@@ -55,6 +57,13 @@ def register_model(spark: SparkSession, path: str, name: str, coefficients: list
     return version
 
 
+def store_encoding(spark: SparkSession, path: str, run_id: str, parts: list[dict]) -> None:
+    """Append the encoding of a training run, one row a column, to the table at ``path``."""
+    columns = [c.split()[0] for c in TRANSFORMS_SCHEMA.split(", ")]
+    rows = [tuple({"run_id": run_id, **part}[c] for c in columns) for part in parts]
+    spark.createDataFrame(rows, TRANSFORMS_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
 def store_models(models: DataFrame, path: str) -> None:
     """Store every ``(name, version, coefficients, intercept)`` row in its own folder under a new path."""
     (models.select("coefficients", "intercept", "name", "version")

@@ -6,7 +6,8 @@ import math
 
 import duckdb
 
-TABLES = ("customer_snapshots", "upload_lines", "score_requests", "model_versions", "drift_reports")
+TABLES = ("customer_snapshots", "upload_lines", "score_requests", "model_versions", "drift_reports",
+          "run_transforms", "stage_changes")
 
 
 def duck(data_dir: str, sql: str) -> list[tuple]:
