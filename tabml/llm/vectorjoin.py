@@ -19,6 +19,10 @@ from tabml.session import ensure_checkpoint_dir
 
 #: Allowance for rounding in the single-precision product; closer calls are decided in double precision.
 MARGIN = 1e-5
+#: Components of the vectors in a block, unless its size is given.
+COMPONENTS = 1 << 20
+#: Pairs whose cosine is worked out at a time.
+PAIRS = 1 << 23
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -34,45 +38,65 @@ def comparable(vector: str) -> F.Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def near(left: np.ndarray, right: np.ndarray, bound: float) -> np.ndarray:
-    """Which pairs of unit vectors have a cosine of at least ``bound``, in double precision."""
-    cosine = left.astype(np.float32) @ right.astype(np.float32).T
-    hits = cosine >= bound
-    i, j = np.nonzero(np.abs(cosine - np.float32(bound)) <= MARGIN)
-    hits[i, j] = np.einsum("ij,ij->i", left[i], right[j]) >= bound
-    return hits
+def near(left: np.ndarray, right: np.ndarray, right_single: np.ndarray, bound: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of unit vectors, left and right, whose cosine is at least ``bound`` in double precision.
 
-
-def spanning_links(hits: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-    """Few links that connect whatever the hits connect: one per row and round until no hit joins two parts.
-
-    ``left`` and ``right`` are the rows' and columns' ids; an id on both sides
-    is one node.
+    The product of all pairs is taken in single precision and read once; only
+    pairs near the bound or above it are looked at again.
     """
-    ids, places = np.unique(np.concatenate([left, right]), return_inverse=True)
-    part, rows, columns, links = np.arange(len(ids)), places[: len(left)], places[len(left) :], []
-    while True:
-        open_hits = hits & (part[rows][:, None] != part[columns][None, :])
-        found = np.flatnonzero(open_hits.any(1))
-        if not len(found):
-            return links
-        ends = columns[open_hits[found].argmax(1)]
-        links.append(np.stack([ids[rows[found]], ids[ends]], 1))
-        for a, b in zip(rows[found], ends, strict=True):
-            if part[a] != part[b]:
-                part[part == max(part[a], part[b])] = min(part[a], part[b])
+    cosine = (left.astype(np.float32) @ right_single.T).ravel()
+    found = np.flatnonzero(cosine >= np.float32(bound - MARGIN))
+    i, j = np.divmod(found, len(right))
+    keep, close = np.ones(len(found), bool), np.flatnonzero(cosine[found] <= np.float32(bound + MARGIN))
+    keep[close] = np.einsum("ij,ij->i", left[i[close]], right[j[close]]) >= bound
+    return i[keep], j[keep]
+
+
+class Forest:
+    """Nodes joined by links, of which only those are kept that join two trees."""
+
+    def __init__(self, size: int):
+        self.parent = list(range(size))
+
+    def _root(self, node: int) -> int:
+        parent = self.parent
+        while parent[node] != node:
+            parent[node] = node = parent[parent[node]]
+        return node
+
+    def join(self, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+        """The links from a to b that are needed to connect whatever all of them connect.
+
+        Each round tries one link of every node on either side, so a group in
+        which all are linked with all is settled by the first.
+        """
+        kept = []
+        while len(a):
+            tried = np.unique(np.concatenate([np.unique(side, return_index=True)[1] for side in (a, b)]))
+            for x, y in zip(a[tried].tolist(), b[tried].tolist(), strict=True):
+                roots = self._root(x), self._root(y)
+                if roots[0] != roots[1]:
+                    self.parent[max(roots)] = min(roots)
+                    kept.append((x, y))
+            nodes = np.unique(np.concatenate([a, b]))
+            tree = np.zeros(int(nodes[-1]) + 1, np.int64)
+            tree[nodes] = [self._root(n) for n in nodes.tolist()]
+            still = tree[a] != tree[b]
+            a, b = a[still], b[still]
+        return kept
 
 
 def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.9,
-                 block: int = 8192) -> DataFrame:
+                 block: int | None = None) -> DataFrame:
     """Each vector's key with ``n_links``, ``component_id`` and ``kept``.
 
     Two vectors link when their cosine is at least ``cosine``; vectors of
     different length never do. Vectors that are null or zero or hold null or
     non-finite components link with nothing and are kept, as are those without a key. ``component_id`` is
     the smallest key reachable by links. Equal vectors are compared once, as
-    one class. There is a pivot for about every ``block`` classes, so a task
-    holds two blocks of vectors at most. In many dimensions without clusters
+    one class. There is a pivot for about every ``block`` classes (by default as
+    many as have a million components), so a task holds two blocks of vectors at
+    most and returns fewer links than it has vectors. In many dimensions without clusters
     most vectors lie near every boundary, and the join then compares them all.
     """
     spark = vectors.sparkSession
@@ -89,10 +113,11 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         F.coalesce("component", "id").alias("component_id"), F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))
 
 
-def _compare(classes: DataFrame, cosine: float, block: int) -> DataFrame:
+def _compare(classes: DataFrame, cosine: float, block: int | None) -> DataFrame:
     """Rows (id, near, null) with the vectors near a class, copies counted, and rows (id, null, other) with spanning links."""
     reach = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + 1e-9
     pivots, sizes = {}, {r[0]: r[1] for r in classes.groupBy(F.size("v")).count().collect()}
+    block = block or COMPONENTS // max(sizes, default=1) + 1
     for length, count in sizes.items():
         chosen = classes.where(F.size("v") == length).orderBy(F.xxhash64(F.lit("pivot"), "id")).limit(-(-count // block))
         pivots[length] = unit_rows(chosen.toPandas()["v"])
@@ -126,15 +151,19 @@ def _compare(classes: DataFrame, cosine: float, block: int) -> DataFrame:
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         left, right = group[group["asks"]], group[~group["asks"]]
-        out = []
-        if len(left) and len(right):
-            others, ids, copies = unit_rows(right["v"]), right["id"].to_numpy(), right["copies"].to_numpy()
-            for k in range(0, len(left), 1024):
-                own = left["id"].to_numpy()[k : k + 1024]
-                hits = near(unit_rows(left["v"].iloc[k : k + 1024]), others, cosine)
-                out.append(pd.DataFrame({"id": own, "near": hits @ copies, "other": None}))
-                out += [pd.DataFrame({"id": e[:, 0], "near": None, "other": e[:, 1]}) for e in spanning_links(hits, own, ids)]
-        return pd.concat(out).astype("Int64") if out else pd.DataFrame({"id": [], "near": [], "other": []}, dtype="Int64")
+        if not len(left) or not len(right):
+            return pd.DataFrame({"id": [], "near": [], "other": []}, dtype="Int64")
+        ids, places = np.unique(np.concatenate([left["id"], right["id"]]), return_inverse=True)
+        own, others, copies = unit_rows(left["v"]), unit_rows(right["v"]), right["copies"].to_numpy()
+        single, forest, counts, links = others.astype(np.float32), Forest(len(ids)), np.zeros(len(left), np.int64), []
+        step = max(1, PAIRS // len(right))
+        for k in range(0, len(left), step):
+            i, j = near(own[k : k + step], others, single, cosine)
+            counts[k : k + step] = np.bincount(i, copies[j], len(own[k : k + step]))
+            links += forest.join(places[k + i], places[len(left) + j])
+        ends = ids[np.array(links, np.int64).reshape(-1, 2)]
+        return pd.concat([pd.DataFrame({"id": left["id"].to_numpy(), "near": counts, "other": None}),
+                          pd.DataFrame({"id": ends[:, 0], "near": None, "other": ends[:, 1]})]).astype("Int64")
 
     return asked.unionByName(asked_of).groupBy("length", "cell", "i", "j").applyInPandas(compare, "id long, near long, other long")
 

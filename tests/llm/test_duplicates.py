@@ -6,7 +6,7 @@ import numpy as np
 from tabml.llm.byterepeats import remove_repeated_bytes
 from tabml.llm.components import connected_components
 from tabml.llm.ngramjoin import similar_documents
-from tabml.llm.vectorjoin import near_vectors
+from tabml.llm.vectorjoin import Forest, near_vectors
 from tabml.llm.wordrepeats import remove_repeated_passages
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -97,6 +97,18 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors(df.where("false")).count() == 0
 
 
+def test_large_group_of_vectors_needs_few_links():
+    a, b = (x.ravel() for x in np.indices((1500, 1500)))
+    assert len(Forest(1500).join(a, b)) == 1499
+    rng = np.random.default_rng(2)
+    a, b = rng.integers(0, 400, (2, 300))
+    links, part = Forest(400).join(a, b), {k: {k} for k in range(400)}
+    for x, y in zip(a, b):
+        merged = part[x] | part[y]
+        part.update(dict.fromkeys(merged, merged))
+    assert len(links) == 400 - len({min(p) for p in part.values()}) and {(x, y) for x, y in links} <= set(zip(a.tolist(), b.tolist()))
+
+
 def test_components_of_a_chain_a_star_and_loops(spark):
     links = [(k, k + 1) for k in range(1, 30)] + [(100, k) for k in range(101, 140)] + [(7, 7), (None, 3)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect())
