@@ -1,10 +1,10 @@
 """Feature encoding: frequency-ranked indices, one-hot blocks, scaling and assembly.
 
 Fitting runs two distributed aggregations (value counts of every categorical
-column in one pass, and mean/deviation of the numeric columns). Only the
-fitted state -- level lists bounded by ``max_levels`` and three statistics --
-reaches the driver; applying it is a single projection of built-in
-expressions, so it stays inside whole-stage code generation.
+column in one pass, and mean/deviation of the numeric columns). Short level
+lists and three statistics reach the driver and apply as a single projection of
+built-in expressions, inside whole-stage code generation. An ordinal column with
+more levels keeps them in a stored dictionary, and rows get their index by a join.
 
 Slot layout: the one-hot blocks (k - 1 slots each, last level all zeros),
 then one index per ordinal column, then the scaled numeric columns.
@@ -13,12 +13,15 @@ then one index per ordinal column, then the scaled numeric columns.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.operators.joins import lookup_join
+from tabml.operators.ranking import ranked
 from tabml.schema import DEFAULT_SPEC, FeatureSpec
+from tabml.session import ensure_checkpoint_dir, new_folder
 
 
 def value_counts(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
@@ -41,8 +44,8 @@ def category_index(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataF
     by ascending text (code point order). Values are compared as text, so the
     integers 1, 10, 2 rank as text. Nulls are not values.
     """
-    w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value"))
-    return value_counts(df, columns).withColumn("idx", (F.row_number().over(w) - 1).cast("double"))
+    counts = ranked(value_counts(df, columns), "column_name", [F.desc("n"), F.asc("value")])
+    return counts.withColumn("idx", F.col("idx").cast("double"))
 
 
 def rank_levels(counts: list[tuple[str, str, int]]) -> dict[str, list[str]]:
@@ -83,12 +86,34 @@ def _lookup(value: Column, levels: list[str], default: float) -> Column:
     return F.coalesce(F.try_element_at(places, value), F.lit(default))
 
 
+@dataclass(frozen=True)
+class StoredLevels:
+    """Levels of one column in a stored dictionary (``column_name, value, idx``), for columns with too many to list."""
+
+    path: str
+    column: str
+    size: int
+
+    def __len__(self) -> int:
+        return self.size
+
+    def add_place(self, df: DataFrame) -> DataFrame:
+        """``df`` with the index of the column's value, null for unseen ones."""
+        places = (df.sparkSession.read.parquet(self.path).where(F.col("column_name") == self.column)
+                  .select(F.col("value").alias("_value"), F.col("idx").alias(self.place)))
+        return lookup_join(df.withColumn("_value", F.col(self.column).cast("string")), places, ["_value"], "left").drop("_value")
+
+    @property
+    def place(self) -> str:
+        return f"_place_{self.column}"
+
+
 @dataclass
 class FittedEncoder:
     """Fitted state of the feature layout; applies as plain column expressions."""
 
     one_hot: dict[str, list[str]]       # column -> levels in index order
-    ordinal: dict[str, list[str]]       # column -> levels in index order
+    ordinal: dict[str, list[str] | StoredLevels]  # column -> levels in index order
     numeric: list[tuple[str, str, float | None, float | None]]  # (name, source, mean, std)
     output: str = "features"
 
@@ -104,6 +129,8 @@ class FittedEncoder:
 
     def ordinal_slot(self, column: str) -> Column:
         levels = self.ordinal[column]
+        if isinstance(levels, StoredLevels):
+            return F.coalesce(F.col(levels.place), F.lit(float(len(levels))))
         return _lookup(F.col(column).cast("string"), levels, float(len(levels)))
 
     def scaled_slots(self) -> list[Column]:
@@ -115,8 +142,15 @@ class FittedEncoder:
                 out.append((F.col(src).cast("double") - F.lit(mean)) / F.lit(std))
         return out
 
+    def with_places(self, df: DataFrame) -> DataFrame:
+        """``df`` with what :meth:`feature_column` reads besides its columns: indices from stored dictionaries."""
+        for levels in self.ordinal.values():
+            if isinstance(levels, StoredLevels):
+                df = levels.add_place(df)
+        return df
+
     def feature_column(self) -> Column:
-        """The whole feature vector as ``array<double>`` in slot order."""
+        """The whole feature vector as ``array<double>`` in slot order, for rows from :meth:`with_places`."""
         slots: list[Column] = []
         for c in self.one_hot:
             slots += self.one_hot_slots(c)
@@ -125,7 +159,7 @@ class FittedEncoder:
         return F.array(*slots) if slots else F.array().cast("array<double>")
 
     def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self.output, self.feature_column())
+        return self.with_places(df).select(*df.columns, self.feature_column().alias(self.output))
 
     def slot_names(self) -> list[tuple[int, str, str | None, str, str]]:
         """``(slot, column_name, value, kind, name)`` for every slot."""
@@ -140,7 +174,12 @@ class FittedEncoder:
         return out
 
     def parts(self) -> list[dict]:
-        """One entry a column in layout order, as a registry keeps the encoding of a training run."""
+        """One entry a column in layout order, as a registry keeps the encoding of a training run.
+
+        A registry lists all levels, so columns with a stored dictionary do not fit into one.
+        """
+        if any(isinstance(v, StoredLevels) for v in self.ordinal.values()):
+            raise ValueError("an encoding with a stored dictionary cannot be listed in a registry")
         columns = [(c, "one_hot", v, 0.0, 1.0) for c, v in self.one_hot.items()]
         columns += [(c, "ordinal", v, 0.0, 1.0) for c, v in self.ordinal.items()]
         columns += [(c, "scaled", [], mean or 0.0, std if std and std == std else 0.0) for c, _, mean, std in self.numeric]
@@ -148,14 +187,15 @@ class FittedEncoder:
 
     # -- storage ---------------------------------------------------------
     def to_json(self) -> str:
-        return json.dumps({"one_hot": self.one_hot, "ordinal": self.ordinal,
+        ordinal = {c: asdict(v) if isinstance(v, StoredLevels) else v for c, v in self.ordinal.items()}
+        return json.dumps({"one_hot": self.one_hot, "ordinal": ordinal,
                            "numeric": self.numeric, "output": self.output})
 
     @classmethod
     def from_json(cls, text: str) -> "FittedEncoder":
         d = json.loads(text)
         return cls(one_hot={k: list(v) for k, v in d["one_hot"].items()},
-                   ordinal={k: list(v) for k, v in d["ordinal"].items()},
+                   ordinal={k: StoredLevels(**v) if isinstance(v, dict) else list(v) for k, v in d["ordinal"].items()},
                    numeric=[tuple(x) for x in d["numeric"]], output=d.get("output", "features"))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -171,20 +211,29 @@ class FittedEncoder:
         return cls.from_json(row[0])
 
 
+def _store_levels(counts: DataFrame, columns: dict[str, int]) -> dict[str, StoredLevels]:
+    """Write the ranked levels of the given columns (with their numbers of levels) as one dictionary table."""
+    path = new_folder(counts.sparkSession, "levels")
+    places = ranked(counts.where(F.col("column_name").isin(list(columns))), "column_name", [F.desc("n"), F.asc("value")])
+    places.select("column_name", "value", F.col("idx").cast("double").alias("idx")).write.partitionBy("column_name").parquet(path)
+    return {c: StoredLevels(path, c, n) for c, n in columns.items()}
+
+
 def fit_encoder(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
-                max_levels: int = 10_000, output: str = "features") -> FittedEncoder:
+                listed_levels: int = 10_000, output: str = "features") -> FittedEncoder:
     """Learn the layout from cleaned rows ``df`` (which hold the coerced numeric columns).
 
-    Raises if the categorical columns together have more than ``max_levels``
-    distinct values, the sign of an id-like column slipping into the features.
+    If the categorical columns together have more than ``listed_levels``
+    distinct values, the longest ordinal ones are kept in a stored dictionary
+    instead of on the driver; the features are the same. One-hot columns are
+    always listed, since each level is a slot of every row.
     """
     one_hot = list(spec.one_hot)
     ordinal = list(spec.ordinal_columns(df.schema))
     numeric_src = dict(zip(spec.numeric, spec.numeric_sources()))
-    # Both fits in one job: the value counts, collected only up to the bound
-    # (so an id-like column fails fast instead of being ranked), and the
-    # three statistics. Ranking the bounded counts happens on the driver.
-    dictionary = (value_counts(df, one_hot + ordinal).limit(max_levels + 1)
+    counts = value_counts(df, one_hot + ordinal)
+    # Both fits in one job: the value counts, collected only up to the bound, and the three statistics.
+    dictionary = (counts.limit(listed_levels + 1)
                   .select(F.lit("level").alias("kind"), "column_name", "value",
                           F.col("n").cast("double").alias("n"),
                           F.lit(None).cast("double").alias("mean"),
@@ -193,12 +242,16 @@ def fit_encoder(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
         F.lit("numeric").alias("kind"), "column_name", F.lit(None).cast("string").alias("value"),
         F.lit(None).cast("double").alias("n"), "mean", "std")
     rows = dictionary.unionByName(stats).collect()
-    level_rows = [r for r in rows if r["kind"] == "level"]
-    if len(level_rows) > max_levels:
-        raise ValueError(f"categorical columns hold more than {max_levels} distinct values; "
-                         "check the cardinality guard for id-like columns")
-    ranked = rank_levels([(r["column_name"], r["value"], int(r["n"])) for r in level_rows])
-    ordered = {c: ranked.get(c, []) for c in one_hot + ordinal}
+    level_rows, stored = [r for r in rows if r["kind"] == "level"], {}
+    if len(level_rows) > listed_levels:
+        ensure_checkpoint_dir(df.sparkSession)
+        counts = counts.checkpoint()
+        sizes = {r["column_name"]: r["count"] for r in counts.groupBy("column_name").count().collect()}
+        many = {c: sizes[c] for c in ordinal if sizes.get(c, 0) > listed_levels // len(sizes)}
+        stored = _store_levels(counts, many) if many else {}
+        level_rows = counts.where(~F.col("column_name").isin(list(many))).collect()
+    ranks = rank_levels([(r["column_name"], r["value"], int(r["n"])) for r in level_rows])
+    ordered = {c: ranks.get(c, []) for c in one_hot + ordinal} | stored
     stat = {r["column_name"]: r for r in rows if r["kind"] == "numeric"}
     numeric = [(name, src, stat[name]["mean"], stat[name]["std"])
                for name, src in numeric_src.items()]

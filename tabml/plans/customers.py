@@ -182,14 +182,14 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full feature vector of every cleaned latest row, fitted on the same rows."""
     _, kept = kept_rows(spark, data_dir)
     enc = fit_encoder(kept)
-    return kept.select("customerID", enc.feature_column().alias("features"))
+    return enc.with_places(kept).select("customerID", enc.feature_column().alias("features"))
 
 
 def fit_apply_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest extract encoded by the layout fitted on the earliest extract only."""
     _, _, base, cur = baseline_and_latest(spark, data_dir)
     enc = fit_encoder(base)
-    return cur.select("customerID", enc.feature_column().alias("features"))
+    return enc.with_places(cur).select("customerID", enc.feature_column().alias("features"))
 
 
 def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,8 +281,8 @@ def slot_drift(base: DataFrame, cur: DataFrame, epsilon: float | None = drift.DE
     binned = enc if pooled else replace(enc, numeric=[
         (name, src, 0.0, 1.0) if mean is not None and std else (name, src, mean, std)
         for name, src, mean, std in enc.numeric])
-    b = drift.slots_long(base.select(binned.feature_column().alias("features")))
-    c = drift.slots_long(cur.select(binned.feature_column().alias("features")))
+    b = drift.slots_long(enc.with_places(base).select(binned.feature_column().alias("features")))
+    c = drift.slots_long(enc.with_places(cur).select(binned.feature_column().alias("features")))
     if pooled:
         b = b.withColumn("slot", F.lit(-1))
         c = c.withColumn("slot", F.lit(-1))
@@ -459,7 +459,7 @@ def logreg_converged_fit(spark: SparkSession, data_dir: str, max_iter: int = 500
     """Maximum-likelihood coefficients on the latest extract, or no rows if none exists."""
     _, kept = kept_rows(spark, data_dir)
     enc = fit_encoder(kept)
-    encoded = kept.select(*enc.one_hot.keys(), enc.feature_column().alias("features"),
+    encoded = enc.with_places(kept).select(*enc.one_hot.keys(), enc.feature_column().alias("features"),
                           _churn_label().alias("label"))
     if separating_slots(encoded, enc):
         return spark.createDataFrame([], "slot int, coefficient double")
@@ -474,14 +474,14 @@ def extract_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     from tabml.session import new_folder
     _, _, base, cur = baseline_and_latest(spark, data_dir)
     enc = fit_encoder(base)
-    model = fit_logistic(base.select(enc.feature_column().alias("features"),
+    model = fit_logistic(enc.with_places(base).select(enc.feature_column().alias("features"),
                                      _churn_label().alias("label")), max_iter=10)
     root = new_folder(spark, "extract-scoring")
     enc.save(spark, f"{root}/transform")
     save_classifier(model, f"{root}/model")
     enc2 = FittedEncoder.load(spark, f"{root}/transform")
     model2 = load_classifier(f"{root}/model")
-    scored = score_with_model(cur.select("customerID", enc2.feature_column().alias("features")), model2)
+    scored = score_with_model(enc2.with_places(cur).select("customerID", enc2.feature_column().alias("features")), model2)
     return scored.select("customerID", "probability", "prediction")
 
 

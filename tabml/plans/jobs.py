@@ -137,7 +137,7 @@ def build_feature_tables(raw: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     labelled = kept.withColumn("_label", label_column(spec.label, levels, spec.positive_label))
     # Fit on the input columns only: the label and split tags are not features.
     enc = fit_encoder(kept.where(F.col("split") == "train").drop("split"), spec)
-    rows = labelled.select(spec.id_col, "split", F.col("_label").alias(spec.label),
+    rows = enc.with_places(labelled).select(spec.id_col, "split", F.col("_label").alias(spec.label),
                            enc.feature_column().alias("features"))
     return FeatureTables(rows, enc, levels, counts)
 

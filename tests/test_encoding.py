@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from tabml.operators.encoding import FittedEncoder, category_index, fit_encoder
+from tabml.operators.ranking import ranked
 from tabml.schema import FeatureSpec
 
 
@@ -72,3 +73,25 @@ def test_fitted_levels_follow_the_category_index(spark, data_root):
         for r in category_index(kept, cols).orderBy("column_name", "idx").collect():
             by_window.setdefault(r.column_name, []).append(r.value)
         assert {**enc.one_hot, **enc.ordinal} == by_window
+
+
+def test_many_levels_give_the_features_of_listed_ones(spark):
+    df = (spark.range(50_000).selectExpr(
+        "cast(id as string) as id", "concat('c', id % 3) as c", "concat('o', pmod(xxhash64(id), 20000)) as o", "cast(id % 7 as double) as x", "0D as y"))
+    listed, stored = fit_encoder(df, _spec(), listed_levels=100_000), fit_encoder(df, _spec(), listed_levels=1000)
+    assert len(listed.ordinal["o"]) == len(stored.ordinal["o"]) > 18_000 and listed.one_hot == stored.one_hot
+    places = {value: float(k) for k, value in enumerate(listed.ordinal["o"])}
+    rows = df.limit(3000).union(spark.createDataFrame([("new", "c1", "never seen", 1.0, 0.0), ("null", "c1", None, 1.0, 0.0)], df.schema))
+    again = FittedEncoder.from_json(stored.to_json())
+    got = again.transform(rows).collect()
+    assert len(got) == 3002 and "_place_o" not in got[0].asDict()
+    assert all(r.features[2] == places.get(r.o, float(len(places))) for r in got)
+
+
+def test_ranking_across_partitions_equals_sorting(spark):
+    rows = [("a" if k % 3 else "b", k * 7919 % 1000) for k in range(5000)]
+    df = spark.createDataFrame([(g, v, k) for k, (g, v) in enumerate(rows)], "g string, v int, k int")
+    got = ranked(df, "g", [F.desc("v"), F.asc("k")]).collect()
+    for g in "ab":
+        mine = sorted((r for r in got if r.g == g), key=lambda r: (-r.v, r.k))
+        assert [r.idx for r in mine] == list(range(len(mine)))
