@@ -1,8 +1,8 @@
 """Scoring requests as they arrive, with the production model resolved per micro-batch.
 
-The scorer keeps the models it has loaded. Before each micro-batch it
-reloads the newest Production version of every name from the registry, so a
-promotion takes effect without a restart and all rows of one batch use the
+The scorer keeps the models it has loaded. Before each micro-batch it looks
+whether the registry has changed, and if so reloads the newest Production
+version of every name, so a promotion takes effect without a restart and all rows of one batch use the
 same version; if the reload fails the models already loaded stay in use.
 Each batch is written to a folder named by its batch id and replaced if the
 batch is re-run, and the checkpoint records progress, so a stop and restart
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabml.operators.scoring import (
     PRODUCTION, latest_production, request_predictions, score_rows, validate_requests,
 )
-from tabml.session import ensure_checkpoint_dir
+from tabml.session import new_folder, remove_folder, stored_files
 from tabml.sources.models import REGISTRY_SCHEMA
 from tabml.streaming.sinks import write_batch
 
@@ -38,9 +38,9 @@ RESPONSE_SCHEMA = ("request_id bigint, received_at timestamp, model_version stri
 class ProductionModels:
     """The models a running scorer holds, reloaded from the registry on request.
 
-    The resolved set has one row per model name and is kept as a checkpointed
-    table, so it may hold any number of names and later changes of the
-    registry do not show before the next refresh.
+    The resolved set has one row per model name and is kept as a stored table,
+    so it may hold any number of names and later changes of the registry do not
+    show before the next refresh. A table that has been replaced is removed.
     """
 
     def __init__(self, spark: SparkSession, registry_path: str):
@@ -48,18 +48,28 @@ class ProductionModels:
         self.registry_path = registry_path
         self.table: DataFrame | None = None
         self.loaded_at: dt.datetime | None = None
+        self._folder: str | None = None
+        self._files: list | None = None
 
     def refresh(self) -> bool:
-        """Reload the newest Production versions; on failure keep what is loaded.
+        """Reload the newest Production versions if the registry has changed; on failure keep what is loaded.
 
-        Returns True when the reload succeeded. Raises only if nothing was
-        ever loaded, since a scorer without a model cannot answer.
+        Returns True when the loaded models are those of the registry. Raises
+        only if nothing was ever loaded, since a scorer without a model cannot
+        answer.
         """
         try:
+            files = stored_files(self.spark, self.registry_path)
+            if self.table is not None and files == self._files:
+                return True
             versions = self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.registry_path)
-            ensure_checkpoint_dir(self.spark)
-            self.table = latest_production(versions).checkpoint()
+            folder = new_folder(self.spark, "loaded-models")
+            latest_production(versions).coalesce(1).write.parquet(folder)
+            replaced, self._folder, self._files = self._folder, folder, files
+            self.table = self.spark.read.parquet(folder)
             self.loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            if replaced is not None:
+                remove_folder(self.spark, replaced)
             return True
         except Exception as exc:  # the previous models stay in service
             if self.table is None:

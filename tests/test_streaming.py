@@ -1,6 +1,10 @@
+import os
+import uuid
+
 from pyspark.sql import functions as F
 
 from tabml.operators.scoring import latest_production, score_rows, validate_requests
+from tabml.sources.models import promote_version
 from tabml.sources.tables import table_path
 from tabml.streaming import windows
 from tabml.streaming.scoring import SCORED_SCHEMA, ProductionModels, start_scoring
@@ -136,7 +140,6 @@ def test_append_mode_emits_each_complete_window_once(spark, sf001, tmp_dir):
 
 
 def test_refresh_picks_up_a_promotion(spark, sf001, tmp_dir):
-    from tabml.sources.models import promote_version
     registry = f"{tmp_dir}/registry"
     spark.read.parquet(table_path(sf001, "model_versions")).write.parquet(registry)
     models = ProductionModels(spark, registry)
@@ -157,3 +160,16 @@ def test_request_rate_counts_files_out_of_time_order(spark, sf001, tmp_dir):
                            max_files_per_trigger=1).awaitTermination()
     out = latest_per_key(read_batches(spark, f"{tmp_dir}/sink"), ["window_start", "client_id"])
     assert out.agg(F.sum("n_requests")).first()[0] == reqs.count()
+
+
+def test_many_refreshes_leave_one_stored_table(spark, sf001, tmp_dir, monkeypatch):
+    registry = f"{tmp_dir}/registry"
+    spark.read.parquet(table_path(sf001, "model_versions")).write.parquet(registry)
+    monkeypatch.setattr("tabml.streaming.scoring.new_folder", lambda _, name: f"{tmp_dir}/loaded/{uuid.uuid4().hex}")
+    models = ProductionModels(spark, registry)
+    for batch in range(100):
+        if batch in (30, 60):
+            promote_version(spark, registry, "churn_log_reg", "11")
+        assert models.refresh()
+        assert len(os.listdir(f"{tmp_dir}/loaded")) == 1
+    assert {r.version for r in models.frame().where("name = 'churn_log_reg'").collect()} == {"14"}
