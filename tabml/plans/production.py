@@ -23,7 +23,7 @@ from tabml.schema import TOTAL_CHARGES
 from tabml.sources.tables import read_table
 
 
-def _source(column: str) -> str:
+def source_column(column: str) -> str:
     """The extract's column behind a feature; charges to date are used as coerced."""
     return TOTAL_CHARGES if column == "TotalCharges" else column
 
@@ -32,7 +32,7 @@ def stored_slots(transform: list) -> tuple[list[Column], Column]:
     """Feature slots of a stored encoding in order, and whether a row has every value they need."""
     slots, complete = [], F.lit(True)
     for part in sorted(transform, key=lambda r: r["position"]):
-        column = _source(part["column_name"])
+        column = source_column(part["column_name"])
         complete = complete & F.col(column).isNotNull()
         if part["kind"] == "one_hot":
             slots += FittedEncoder({column: part["levels"]}, {}, []).one_hot_slots(column)
@@ -84,8 +84,8 @@ def registered_models(versions: DataFrame, transforms: DataFrame) -> list[Stored
     return [m for m in models if m.transform and m.width == len(m.coefficients)]
 
 
-def all_margins(models: list[StoredModel]) -> Column:
-    """Margin of an extract row, with coerced charges, under each of ``models``, each with its own encoding."""
+def column_effects(models: list[StoredModel]) -> dict[str, Column]:
+    """What each column of an extract row, with coerced charges, adds to the margin of each of ``models``, as an array."""
     parts: dict[str, dict[int, tuple]] = {}
     for k, model in enumerate(models):
         first = 0
@@ -93,14 +93,19 @@ def all_margins(models: list[StoredModel]) -> Column:
             width = max(len(part["levels"]) - 1, 0) if part["kind"] == "one_hot" else 1
             parts.setdefault(part["column_name"], {})[k] = part, model.coefficients[first : first + width]
             first += width
-    effects = []
+    effects = {}
     for column, of_model in parts.items():
         numeric = {part["kind"] == "scaled" for part, _ in of_model.values()}
         if len(numeric) > 1:
             raise ValueError(f"column {column} is a number to some models and a category to others")
         build = number_effects if numeric.pop() else category_effects
-        effects.append(build(_source(column), [of_model.get(k) for k in range(len(models))]))
-    return model_margins([m.intercept for m in models], effects)
+        effects[column] = build(source_column(column), [of_model.get(k) for k in range(len(models))])
+    return effects
+
+
+def all_margins(models: list[StoredModel]) -> Column:
+    """Margin of an extract row, with coerced charges, under each of ``models``, each with its own encoding."""
+    return model_margins([m.intercept for m in models], list(column_effects(models).values()))
 
 
 def production_model(versions: DataFrame, transforms: DataFrame, name: str = DEFAULT_MODEL) -> StoredModel:
