@@ -42,17 +42,17 @@ def matching_rule(rules: Sequence[tuple[str, str]], host: Column, path: Column)
     return rule, verdict
 
 
-def path_templates(paths: DataFrame, frequent: float = 0.01, depth: int = 8) -> DataFrame:
+def path_templates(paths: DataFrame, frequent: float = 0.01) -> DataFrame:
     """``host``, ``path`` and ``template`` for distinct paths with their number of pages ``n``.
 
     A segment stays as it is if at least two pages and the share ``frequent``
     of all pages below the same branch have it; otherwise it becomes ``*``.
-    Segments with digits count as variable when they stand above others.
-    Segments below ``depth`` are summed up as one ``**``.
+    Segments with digits count as variable when they stand above others. Paths
+    may have any number of segments; work grows with the square of it.
     """
     segment = F.split(F.regexp_replace("path", "^/", ""), "/")
     parts = paths.withColumn("all", segment).select(
-        "host", "path", "n", F.size("all").alias("levels"), F.posexplode(F.slice("all", 1, depth)).alias("level", "segment"))
+        "host", "path", "n", F.posexplode("all").alias("level", "segment"))
     above = F.concat_ws("/", F.slice(segment, 1, F.col("level")))
     parts = parts.withColumn("above", F.regexp_replace(above, r"[^/]*[0-9][^/]*", WILDCARD))
     branches = parts.groupBy("host", "level", "above", "segment").agg(F.sum("n").alias("own"))
@@ -61,9 +61,8 @@ def path_templates(paths: DataFrame, frequent: float = 0.01, depth: int = 8) ->
     named = parts.join(kept.select("host", "level", "above", "segment", F.lit(True).alias("kept")),
                        ["host", "level", "above", "segment"], "left")
     step = F.struct("level", F.when(F.col("kept"), F.col("segment")).otherwise(WILDCARD).alias("name"))
-    grouped = named.groupBy("host", "path").agg(F.sort_array(F.collect_list(step)).alias("steps"), F.max("levels").alias("levels"))
-    names = F.concat_ws("/", F.transform("steps", lambda s: s["name"]))
-    return grouped.select("host", "path", F.when(F.col("levels") > depth, F.concat(names, F.lit("/**"))).otherwise(names).alias("template"))
+    grouped = named.groupBy("host", "path").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    return grouped.select("host", "path", F.concat_ws("/", F.transform("steps", lambda s: s["name"])).alias("template"))
 
 
 def template_purity(counts: DataFrame, prior: float, strength: float = 10, alike: float = 2) -> DataFrame:

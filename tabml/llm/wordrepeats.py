@@ -75,7 +75,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
 
     Returns ``n_words``, ``n_removed`` and ``kept_sha256`` of the kept words joined by single spaces, and ``kept``,
     the text without the removed passages but otherwise unchanged, if ``with_text``. Null text has no words and
-    stays null; shorter texts stay whole.
+    stays null; shorter texts stay whole. Keys are to be unique: texts that share one would be cut alike.
     """
     windows = Windows(read_words, subtree_nodes, length, min(5, length))
 

@@ -22,6 +22,15 @@ def test_url_rules_and_templates(spark):
     assert got[100].template == "spam/*"
 
 
+def test_deep_paths_keep_their_last_names(spark):
+    deep = "/".join("abcdefghijkl")
+    rows = [(k, f"http://h.example.org/{deep}/{('spam', 'news')[k % 2]}/{k}", k % 2) for k in range(120)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, good int")
+    got = {r.page_id: (r.verdict, r.template) for r in urlfilter.judge_urls(pages, URL_RULES).collect()}
+    assert got == {k: (("block", f"{deep}/spam/*"), ("allow", f"{deep}/news/*"))[k % 2] for k in range(120)}
+    assert urlfilter.judge_urls(pages.where("false"), URL_RULES).count() == 0
+
+
 def test_leaks_are_found_inside_long_documents(spark, odd_documents, no_documents):
     words = [f"w{k}" for k in range(3000)]
     items = spark.createDataFrame([(1, " ".join(words[100:140])), (2, " ".join(words[2000:2050])), (3, None), (4, ""), (5, "unrelated words of no document at all")],
@@ -125,6 +134,24 @@ def test_patterns_use_every_piece_once():
     assert (used == histogram).all() and sum(t for t, _ in plan) <= 1.02 * total / 1024
 
 
+def test_stages_leave_columns_of_the_same_name_alone(spark, data_root, odd_documents):
+    clashing = ["kept", "n_words", "n_removed", "found_language", "language_score", "cut", "count"]
+    docs = odd_documents.withColumn("n_chars", F.length("text").cast("long")).select("*", *[F.lit(f"own {c}").alias(c) for c in clashing])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, f"{data_root}/sf0.01")
+        rows = kept.collect()
+        assert kept.columns == docs.columns and rows, name
+        assert all(r[c] == f"own {c}" for r in rows for c in clashing)
+
+
+def test_documents_that_share_an_id_keep_their_own_text(spark):
+    words = [f"w{k}" for k in range(400)]
+    texts = [(1, " ".join(words[:80])), (2, " ".join([*words[:80], *words[100:120]])), (2, " ".join(words[200:280])), (3, " ".join([*words[:80], "end"]))]
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in texts], "doc_id long, text string, n_chars long")
+    got = sorted((r.doc_id, r.text) for r in corpus_pipeline.remove_repeated_passages(spark, docs, "").collect())
+    assert got == sorted([*texts[:3], (3, "end")])
+
+
 def test_every_stage_takes_odd_and_no_rows(spark, data_root, odd_documents, no_documents):
     for rows in (odd_documents, no_documents):
         docs = rows.withColumn("n_chars", F.length("text").cast("long"))
