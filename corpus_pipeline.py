@@ -16,10 +16,19 @@ from tabml.session import new_folder
 from tabml.sources.tables import read_table
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or the first longer one that no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; those without letters or a likely language go."""
-    found = langid.identify(docs, langid.fit(docs), language="found_language", score="language_score")
-    return found.where((F.col("found_language") != langid.UNKNOWN) & (F.col("language_score") >= 0.5)).select(*docs.columns)
+    language, score = free_name(docs, "language"), free_name(docs, "language_score")
+    found = langid.identify(docs, langid.fit(docs), language=language, score=score)
+    return found.where((F.col(language) != langid.UNKNOWN) & (F.col(score) >= 0.5)).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,11 +39,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those with nothing else go. ``n_chars`` follows the text."""
-    cut = wordrepeats.remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "n_words", "n_removed", "kept")
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    changed = docs.join(cut.dropDuplicates(["doc_id"]), "doc_id", "left").where("n_removed is null or n_removed < n_words")
-    new = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length("kept").cast("long")).otherwise(F.col("n_chars"))}
+    """Documents without passages that an earlier one has; those with nothing else go. ``n_chars`` follows the text.
+
+    Documents that share an id stay whole.
+    """
+    cut = free_name(docs, "cut")
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    shorter = (wordrepeats.remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", F.struct("n_words", "n_removed", "kept").alias(cut))
+               .join(shared, "doc_id", "left_anti"))
+    changed = docs.join(shorter, "doc_id", "left").where(F.col(cut).isNull() | (F.col(f"{cut}.n_removed") < F.col(f"{cut}.n_words")))
+    new = {"text": F.when(F.col(cut).isNotNull(), F.col(f"{cut}.kept")).otherwise(F.col("text")),
+           "n_chars": F.when(F.col(cut).isNotNull(), F.length(f"{cut}.kept").cast("long")).otherwise(F.col("n_chars"))}
     return changed.select(*(new[c].alias(c) if c in new else c for c in docs.columns))
 
 
