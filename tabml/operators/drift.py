@@ -105,8 +105,14 @@ def aligned_histograms(baseline: DataFrame, current: DataFrame, key: str = "colu
     # One row a feature: each value meets the edges of its feature once, without a shuffle.
     by_feature = F.broadcast(spark.createDataFrame(list(edges.items()), f"{key} {key_type}, _edges array<double>"))
 
+    def with_edges(df: DataFrame) -> DataFrame:
+        if len(edges) > 1:
+            return df.join(by_feature, key)
+        (only, its_edges), = edges.items()  # a join on a constant key would become a nested loop
+        return df.where(F.col(key) == F.lit(only)).withColumn("_edges", F.array(*map(F.lit, its_edges)))
+
     def binned(df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-        return df.where(finite(value)).join(by_feature, key).select(*keep, key, _bin_of(value, bins).alias("bin"))
+        return with_edges(df.where(finite(value))).select(*keep, key, _bin_of(value, bins).alias("bin"))
 
     b_counts = (binned(baseline, ()).groupBy(key, "bin")
                 .agg(F.count(F.lit(1)).alias("n_baseline")))
