@@ -16,12 +16,18 @@ scores in one task.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.session import ensure_checkpoint_dir
 
 _INF = float("inf")
+TASK_ROWS = 1_000_000
+
+
+def area_partitions(spark: SparkSession, n_rows: int) -> int:
+    """Partitions that leave at most about ``TASK_ROWS`` of ``n_rows`` scored rows to a task."""
+    return max(-(-n_rows // TASK_ROWS), int(spark.conf.get("spark.sql.shuffle.partitions", "8")), 1)
 
 
 def _bucketize(df: DataFrame, bounds: list[float], col: str = "s") -> DataFrame:
@@ -52,7 +58,7 @@ def _finish(points: DataFrame, group: tuple[str, ...]) -> DataFrame:
 def score_areas(df: DataFrame, score: str | Column = "score", label: str | Column = "label",
                 group: tuple[str, ...] = (), exact: bool = True, max_points: int = 1000,
                 buckets: int | None = None, relative_error: float = 1e-4,
-                materialize: bool = True) -> DataFrame:
+                materialize: bool = True, partitions: int | None = None) -> DataFrame:
     """ROC and PR areas of ``score`` against a 0/1 ``label`` per ``group``.
 
     Output ``(group..., n, n_pos, auc_roc, auc_pr)``; areas are null when a
@@ -64,6 +70,11 @@ def score_areas(df: DataFrame, score: str | Column = "score", label: str | Colum
 
     ``materialize`` checkpoints the per-score counts so the input is
     computed once; turn it off for cheap inputs read straight from a table.
+
+    ``partitions`` (see :func:`area_partitions`) is for rows that far outnumber
+    those stored, as when each counts in many groups, and seldom share a score:
+    they are dealt to that many tasks before they are counted, so the memory of
+    a task does not grow with the input.
     """
     group = tuple(group)
     s = F.col(score) if isinstance(score, str) else score
@@ -83,6 +94,8 @@ def score_areas(df: DataFrame, score: str | Column = "score", label: str | Colum
         pts = pts.withColumn("prev_prec", F.lag(F.col("tp") / (F.col("tp") + F.col("fp"))).over(w))
         return _finish(pts, group)
 
+    if partitions:
+        rows = rows.repartition(partitions, *group, "s")
     g = rows.groupBy(*group, "s").agg(F.sum("y").alias("p"),
                                      (F.count(F.lit(1)) - F.sum("y")).alias("n"))
     if materialize:
@@ -91,7 +104,7 @@ def score_areas(df: DataFrame, score: str | Column = "score", label: str | Colum
         # costly) scored input once and cuts its lineage.
         ensure_checkpoint_dir(spark)
         g = g.checkpoint(eager=True)
-    k = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), 1)
+    k = buckets or partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), 1)
     # Equal-count buckets of distinct scores bound the rows each window task sorts.
     bounds = g.approxQuantile("s", [i / k for i in range(1, k)], relative_error) if k > 1 else []
     gb = _bucketize(g, bounds)
@@ -103,7 +116,8 @@ def score_areas(df: DataFrame, score: str | Column = "score", label: str | Colum
                             F.coalesce(F.sum("bp").over(before), F.lit(0.0)).alias("tp0"),
                             F.coalesce(F.sum("bn").over(before), F.lit(0.0)).alias("fp0"))
     # Joined on the window's own partitioning keys, so the shuffle is shared.
-    pts = gb.join(offsets, [*group, "bucket"])
+    spread = gb.repartition(partitions, *group, "bucket") if partitions else gb
+    pts = spread.join(offsets, [*group, "bucket"])
     w = Window.partitionBy(*group, "bucket").orderBy(F.desc("s"))
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pts = (pts.withColumn("tp", F.col("tp0") + F.sum("p").over(run))

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.operators.areas import score_areas
+from tabml.operators.areas import area_partitions, score_areas
 from tabml.operators.logreg import probability
 from tabml.operators.prep import with_total_charges
 from tabml.plans.common import extract_rows
@@ -15,7 +15,7 @@ from tabml.plans.production import column_effects, production_model, source_colu
 from tabml.schema import DEFAULT_SPEC
 from tabml.sources.tables import read_table
 
-SEGMENT = "column_1 string, value_1 string, column_2 string, value_2 string"
+SEGMENT = "of int, value_1 string, value_2 string"
 
 
 def _production(spark: SparkSession, data_dir: str):
@@ -50,21 +50,24 @@ def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality and mean predicted churn of the production model for every category value and pair of values.
 
     A row takes part in the segment of all rows, one for each category column
-    and one for each pair of them. Only counts by segment and score are shuffled.
+    and one for each pair of them. Rows are dealt to tasks before they are
+    repeated for their segments, by how many that makes.
     """
     model = _production(spark, data_dir)
     _, raw = extract_rows(spark, data_dir)
     columns = DEFAULT_SPEC.categorical_columns(raw.schema)
     text = {c: F.col(c).cast("string") for c in columns}
 
-    def segment(*of: str) -> F.Column:
-        named = [(f"column_{k}", F.lit(c), f"value_{k}", text[c]) for k, c in enumerate(of, 1)]
-        return F.to_json(F.struct(*[x.alias(n) for c, name, v, value in named for n, x in ((c, name), (v, value))])) if of else F.lit("{}")
-
-    segments = F.array(segment(), *[segment(c) for c in columns], *[segment(*pair) for pair in combinations(columns, 2)])
-    rows = (with_total_charges(raw).withColumn("margin", model.margin()).where("margin is not null")
+    kinds = [(), *[(c,) for c in columns], *combinations(columns, 2)]
+    # Each repeated row carries the number of its columns instead of their names.
+    segments = F.array(*[F.to_json(F.struct(F.lit(k).alias("of"), *[text[c].alias(f"value_{i}") for i, c in enumerate(of, 1)]))
+                         for k, of in enumerate(kinds)])
+    partitions = area_partitions(spark, raw.count() * len(kinds))
+    rows = (with_total_charges(raw).withColumn("margin", model.margin()).where("margin is not null").repartition(partitions)
             .select("margin", (F.col("Churn") == "Yes").cast("double").alias("label"), F.explode(segments).alias("segment")))
     means = rows.groupBy("segment").agg(F.avg(probability(F.col("margin"))).alias("mean_probability"))
-    areas = score_areas(rows, "margin", "label", group=("segment",))
+    areas = score_areas(rows, "margin", "label", group=("segment",), partitions=partitions)
+    named = [F.array(*[F.lit(of[i] if len(of) > i else None).cast("string") for of in kinds])[F.col("s.of")].alias(f"column_{i + 1}")
+             for i in range(2)]
     return (areas.join(means, "segment").withColumn("s", F.from_json("segment", SEGMENT))
-            .select("s.*", "n", "n_pos", "mean_probability", "auc_roc"))
+            .select(named[0], "s.value_1", named[1], "s.value_2", "n", "n_pos", "mean_probability", "auc_roc"))

@@ -1,6 +1,8 @@
 import random
 
-from tabml.operators.areas import score_areas
+import pytest
+
+from tabml.operators.areas import TASK_ROWS, area_partitions, score_areas
 
 
 def brute(points):
@@ -68,3 +70,12 @@ def test_groups(spark):
 def test_no_rows_count_as_zero(spark):
     got = score_areas(spark.createDataFrame([], "score double, label double")).first()
     assert (got.n, got.n_pos, got.auc_roc, got.auc_pr) == (0, 0, None, None)
+
+
+def test_areas_over_given_partitions_bound_the_rows_of_a_task(spark):
+    """Rows dealt to more tasks than the session shuffles to give the same areas, ties included."""
+    assert area_partitions(spark, 300 * TASK_ROWS) == 300
+    rows = spark.range(2000).selectExpr("id % 3 as g", "cast(id * 7919 % 500 as double) as score", "cast(id % 7 < 2 as double) as label")
+    want, got = (sorted(map(tuple, score_areas(rows, group=("g",), partitions=p).collect())) for p in (None, 40))
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+    assert [x for r in got for x in r[3:]] == pytest.approx([x for r in want for x in r[3:]], abs=1e-12)
