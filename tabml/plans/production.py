@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabml.operators.areas import score_areas
+from tabml.operators.areas import area_partitions, score_areas
 from tabml.operators.effects import category_effects, model_margins, number_effects
 from tabml.operators.encoding import FittedEncoder
 from tabml.operators.logreg import literal_margin, prediction, probability
@@ -172,13 +172,15 @@ def churn_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every registered model and extract day, how well it ranks the customers who leave within the next week.
 
     One projection scores a customer with all models, each with its own encoding.
+    Customers are dealt to tasks by how many scores that makes.
     """
     snaps = snapshots(spark, data_dir)
     models = registered_models(read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "run_transforms"))
     names = spark.createDataFrame([(k, m.name, m.version) for k, m in enumerate(models)], "model int, name string, version string")
-    customers = with_total_charges(leavers_ahead(snaps))
+    partitions = area_partitions(spark, snaps.count() * len(models))
+    customers = with_total_charges(leavers_ahead(snaps.repartition(partitions, "customerID")))
     scored = customers.select("extract_date", F.col("leaves").cast("double").alias("label"), F.posexplode(all_margins(models)).alias("model", "margin"))
-    areas = score_areas(scored, "margin", "label", group=("model", "extract_date"))
+    areas = score_areas(scored, "margin", "label", group=("model", "extract_date"), partitions=partitions)
     last = F.date_sub(F.lit(snaps.agg(F.max("extract_date")).first()[0]), 7)
     days = snaps.select("extract_date").where(F.col("extract_date") <= last).distinct()
     every = days.withColumn("model", F.explode(F.array(*[F.lit(k) for k in range(len(models))]).cast("array<int>")))
